@@ -42,11 +42,15 @@ from reachlens.sources.sinks import (
 )
 from reachlens.sources.tables import Sources
 
-REPORT_ORDER = {
-    "click_rate_summary": [F.col("click_rate").desc(), *rep.CLICK_RATE_KEYS],
-    "speciality_age_report": list(rep.AGE_KEYS),
-    "template_report": list(rep.TEMPLATE_KEYS),
-}
+def report_order(report: str) -> list | None:
+    """Row order of a written report: by rate for the click-rate summary, by
+    key for the grouped reports."""
+    orders = {
+        "click_rate_summary": lambda: [F.col("click_rate").desc(), *rep.CLICK_RATE_KEYS],
+        "speciality_age_report": lambda: list(rep.AGE_KEYS),
+        "template_report": lambda: list(rep.TEMPLATE_KEYS),
+    }
+    return orders[report]() if report in orders else None
 
 
 class MonthlyRun:
@@ -217,7 +221,7 @@ class MonthlyRun:
         for label in self.labels:
             path = self.report_dir(report, label)
             part = df.where(F.col(PERIOD) == label).drop(PERIOD)
-            write_csv_report(part, path, compression=compression, order_by=REPORT_ORDER.get(report))
+            write_csv_report(part, path, compression=compression, order_by=report_order(report))
             self.ledger.append((report, label, -1, False))
             paths.append(path)
         return paths
