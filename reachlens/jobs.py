@@ -466,3 +466,158 @@ def unmatched_links(spark: SparkSession, source_dir: str, period: str = DEFAULT_
     run = monthly_run(spark, source_dir, period)
     s = run.sources
     return _drop_period(qa.unmatched_links(run.base(), s["link_dictionary"], s["short_urls"], run.periods))
+
+
+# ---------------------------------------------------------------- incremental tables
+def _state_dir(spark: SparkSession, source_dir: str, name: str, output_dir: str | None) -> str:
+    root = output_dir or os.path.join(output_root(spark), Sources(spark, source_dir).fingerprint)
+    return os.path.join(root, "incremental", name)
+
+
+def _streamed(spark, source_dir, table, make, name, output_dir, max_files_per_trigger=None):
+    from reachlens.sources.tables import stream_table
+    from reachlens.streaming.keyed import stream_into
+
+    root = _state_dir(spark, source_dir, name, output_dir)
+    target = make(spark, os.path.join(root, "table"))
+    events = stream_table(spark, source_dir, table, max_files_per_trigger)
+    stream_into(target, events, os.path.join(root, "checkpoint"))
+    return target.current()
+
+
+def streaming_last_click(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Latest local-time visit per short link and user, maintained from the visit stream."""
+    from reachlens.streaming.keyed import last_click_table
+
+    return _streamed(spark, source_dir, "url_visits", last_click_table, "last_click", output_dir)
+
+
+def streaming_best_status(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Most advanced delivery status per message, maintained from the delivery event stream."""
+    from reachlens.streaming.keyed import best_status_table
+
+    return _streamed(spark, source_dir, "delivery_log", best_status_table, "best_status", output_dir)
+
+
+def streaming_content_reach(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Content reach and popularity, maintained from the activity stream."""
+    from reachlens.streaming.keyed import reach_table
+
+    return _streamed(spark, source_dir, "user_activities", reach_table, "content_reach", output_dir)
+
+
+def streaming_daily_link_visits(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Visits and visitors per link and local day, maintained from the visit stream."""
+    from reachlens.streaming.keyed import daily_visits_table
+
+    return _streamed(spark, source_dir, "url_visits", daily_visits_table, "daily_link_visits", output_dir)
+
+
+def _two_loads(df: DataFrame, ts: str) -> tuple[DataFrame, DataFrame]:
+    """Split a table into an earlier and a later load at the midpoint of ``ts``
+    (rows with a null time go to the later load)."""
+    bounds = df.agg(F.min(ts).alias("lo"), F.max(ts).alias("hi")).first()
+    if bounds["lo"] is None:
+        return df, df.limit(0)
+    cut = bounds["lo"] + (bounds["hi"] - bounds["lo"]) / 2
+    first = F.col(ts) < F.lit(cut).cast("timestamp_ntz")
+    return df.where(first), df.where(~first | F.col(ts).isNull())
+
+
+def upsert_last_clicks(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merges the visit table into a stored last-click table in two loads, then
+    replays the second load to show that a repeated merge changes nothing."""
+    from reachlens.streaming.keyed import last_click_table
+
+    table = last_click_table(spark, os.path.join(_state_dir(spark, source_dir, "upsert_last_clicks", output_dir), "table"))
+    early, late = _two_loads(Sources(spark, source_dir)["url_visits"], "visited_at")
+    table.merge(early, 0)
+    table.merge(late, 1)
+    table.merge(late, 1)
+    return table.current().select("short_url_id", "uid", "last_visit")
+
+
+def merge_delivery_status(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merges delivery events into a stored best-status table in two loads, then
+    replays the first load to show that a repeated merge changes nothing."""
+    from reachlens.streaming.keyed import best_status_table
+
+    table = best_status_table(spark, os.path.join(_state_dir(spark, source_dir, "merge_delivery_status", output_dir), "table"))
+    logs = Sources(spark, source_dir)["delivery_log"]
+    table.merge(logs.where(F.col("store") == "primary"), 0)
+    table.merge(logs.where(F.col("store") != "primary"), 1)
+    table.merge(logs.where(F.col("store") == "primary"), 0)
+    return table.current().select("temp_id", "status", "uid", "channel", "store")
+
+
+# ---------------------------------------------------------------- whole runs
+def click_rate_backfill(
+    spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR, output_dir: str | None = None
+) -> DataFrame:
+    """The click-rate summary of every month of ``year`` in one job, each month
+    written under its own period."""
+    run = monthly_run(spark, source_dir, Period.months_of(year), output_dir, reports_only=True)
+    report = run.click_rate_summary()
+    run.write_report("click_rate_summary", report)
+    return report
+
+
+def speciality_age_backfill(
+    spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR, output_dir: str | None = None
+) -> DataFrame:
+    """The speciality-by-content-age report of every month of ``year`` in one job."""
+    run = monthly_run(spark, source_dir, Period.months_of(year), output_dir, reports_only=True)
+    report = run.speciality_age_report()
+    run.write_report("speciality_age_report", report)
+    return report.select("Date", *rep.AGE_KEYS, *rep.MEASURES)
+
+
+def monthly_reports(spark: SparkSession, source_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """The whole monthly run: stage tables, user dimension, content catalogue and
+    the three reports; returns what was written, with row counts."""
+    return monthly_run(spark, source_dir, period).run_all()
+
+
+def resume_from_stage_tables(spark: SparkSession, source_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """A run stopped after its message stage, then resumed: the resumed run reuses
+    the saved stage tables of the period and builds only the rest."""
+    out = os.path.join(output_root(spark), Sources(spark, source_dir).fingerprint, "resume")
+    first = monthly_run(spark, source_dir, period, out)
+    first.messages_raw()
+    resumed = monthly_run(spark, source_dir, period, out, resume=True)
+    return resumed.run_all()
+
+
+def fact_partition_write(spark: SparkSession, source_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """Runs the month before ``period`` and then ``period`` into one store
+    partitioned by period; each run replaces only its own partitions.  Returns
+    rows per saved table and period."""
+    from reachlens.sources.sinks import write_partitioned
+
+    out = os.path.join(output_root(spark), Sources(spark, source_dir).fingerprint, "partitioned")
+    p = Period.parse(period)
+    previous = Period(p.year - 1, 12) if p.month == 1 else Period(p.year, p.month - 1)
+    for month in (previous, p):
+        run = monthly_run(spark, source_dir, month, out)
+        run.fact()
+        write_partitioned(run.click_rate_summary(), os.path.join(out, "reports", "click_rate_summary"))
+    tables = {
+        "engagement_fact": os.path.join(out, "stages", "engagement_fact"),
+        "click_rate_summary": os.path.join(out, "reports", "click_rate_summary"),
+    }
+    parts = [
+        spark.read.parquet(path).groupBy(PERIOD).count().select(F.lit(name).alias("table"), PERIOD, "count")
+        for name, path in tables.items()
+    ]
+    return parts[0].unionByName(parts[1])
+
+
+def report_csv_export(spark: SparkSession, source_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """Writes the template report as compressed headed CSV under its month-derived
+    name and reads it back: quotes, commas, newlines and outer spaces survive."""
+    from reachlens.sources.sinks import read_csv_report
+
+    run = monthly_run(spark, source_dir, period)
+    report = run.template_report()
+    (path,) = run.write_report("template_report", report, compression="gzip")
+    return read_csv_report(spark, path, report.drop(PERIOD).schema)

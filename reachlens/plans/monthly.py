@@ -216,15 +216,22 @@ class MonthlyRun:
         return os.path.join(self.out_dir, "reports", label, report_name(report, label))
 
     def write_report(self, report: str, df: DataFrame, compression: str | None = None) -> list[str]:
-        """Write one report per period, each under its own month-derived name."""
-        paths = []
-        for label in self.labels:
+        """Write the report of each period under its own month-derived name.
+
+        A single period is written as one named CSV directory; several periods
+        are written in one job, partitioned by period, one file per month.
+        """
+        if len(self.labels) == 1:
+            label = self.labels[0]
             path = self.report_dir(report, label)
             part = df.where(F.col(PERIOD) == label).drop(PERIOD)
             write_csv_report(part, path, compression=compression, order_by=report_order(report))
             self.ledger.append((report, label, -1, False))
-            paths.append(path)
-        return paths
+            return [path]
+        path = os.path.join(self.out_dir, "reports", report)
+        write_csv_report(df, path, compression=compression, order_by=report_order(report), partition_by=PERIOD)
+        self.ledger.append((report, ",".join(self.labels), -1, False))
+        return [os.path.join(path, f"{PERIOD}={label}") for label in self.labels]
 
     def write_catalog_report(self, compression: str | None = None) -> str:
         label = self.labels[-1]

@@ -59,21 +59,29 @@ def write_csv_report(
     compression: str | None = None,
     null_text: str | None = None,
     order_by: list | None = None,
+    partition_by: str | None = None,
 ) -> None:
     """Write a headed CSV report into the directory ``path``.
 
     The report is coalesced to one file so a reader gets one document; reports
     are aggregates whose size is bounded by their keys, not by the input.
-    ``null_text`` replaces nulls in text columns (strings only).
+    ``null_text`` replaces nulls in text columns (strings only).  With
+    ``partition_by``, one file is written per value of that column instead
+    (rows are range-partitioned by it and sorted within each file).
     """
     out = df
     if null_text is not None:
         string_cols = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
         out = out.na.fill(null_text, subset=string_cols)
-    writer_df = out.coalesce(1)
-    if order_by:
+    if partition_by:
+        writer_df = out.repartitionByRange(partition_by).sortWithinPartitions(partition_by, *(order_by or []))
+    elif order_by:
         writer_df = out.orderBy(*order_by).coalesce(1)
+    else:
+        writer_df = out.coalesce(1)
     writer = writer_df.write.mode("overwrite").options(**CSV_OPTIONS)
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
     if compression:
         writer = writer.option("compression", compression)
     writer.csv(path)

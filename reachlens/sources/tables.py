@@ -20,6 +20,23 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def stream_table(
+    spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """A source table read as a stream of arriving Parquet files.
+
+    ``<root>/<name>.parquet`` may be a directory that files arrive in, or a
+    single file among other tables' files (then only that file is picked).
+    """
+    path = os.path.join(root, f"{name}.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if os.path.isdir(path) or "://" in path and not path.startswith("file:"):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+
+
 class Sources(Mapping):
     """Logical table name -> DataFrame.
 
