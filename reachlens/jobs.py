@@ -77,10 +77,34 @@ def monthly_run(
     return MonthlyRun(sources, period, out, **options)
 
 
+def _saving(spark, source_dir, period, *stages, **options) -> MonthlyRun:
+    """A run that saves only ``stages``; everything upstream stays lazy."""
+    return monthly_run(spark, source_dir, period, save=stages, **options)
+
+
 def _drop_period(df: DataFrame) -> DataFrame:
     return df.drop(PERIOD)
 
 
+def _stage_job(spark, source_dir, period, stage: str, method: str) -> DataFrame:
+    """Build and save one stage table of the period and return it."""
+    run = _saving(spark, source_dir, period, stage)
+    table = getattr(run, method)()
+    run.release()
+    return _drop_period(table)
+
+
+def _stage_job_on(run: MonthlyRun, stage: str, build) -> DataFrame:
+    table = run._stage(stage, build)
+    run.release()
+    return _drop_period(table)
+
+
+def _result_job(run: MonthlyRun, name: str, df: DataFrame) -> DataFrame:
+    """Save a job's result, release the run's cached stages, return the saved result."""
+    return _drop_period(run.deliver(name, df))
+
+
 # ---------------------------------------------------------------- columns
 def strip_utm(spark: SparkSession, source_dir: str) -> DataFrame:
     """Campaign UTM sources without leading or trailing white space of any kind."""
@@ -273,145 +297,157 @@ def content_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- monthly stages
 def campaign_base(spark: SparkSession, source_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """The base stage table of the period."""
-    return _drop_period(monthly_run(spark, source_dir, period).base())
+    return _stage_job(spark, source_dir, period, "campaign_base", "base")
 
 
 def campaign_links(spark: SparkSession, source_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """The link stage table of the period."""
-    return _drop_period(monthly_run(spark, source_dir, period).links())
+    return _stage_job(spark, source_dir, period, "campaign_links", "links")
 
 
 def resolve_messages(spark: SparkSession, source_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """The raw message stage table of the period."""
-    return _drop_period(monthly_run(spark, source_dir, period).messages_raw())
+    return _stage_job(spark, source_dir, period, "messages_raw", "messages_raw")
 
 
 def unresolved_transactions(spark: SparkSession, source_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """Transaction ids of the period the primary message store cannot fully answer."""
-    run = monthly_run(spark, source_dir, period)
+    run = _saving(spark, source_dir, period)
     ids = camp.transaction_ids(run.base())
-    return _drop_period(msg.unresolved_transactions(ids, run.sources["message_temp"]))
+    return _result_job(run, "unresolved_transactions", msg.unresolved_transactions(ids, run.sources["message_temp"]))
 
 
 def keyed_scan(spark: SparkSession, source_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """Delivery events of the period's resolved messages, from both stores."""
-    run = monthly_run(spark, source_dir, period)
-    return dlv.period_logs(run.messages_raw(), run.sources["delivery_log"])
+    run = _saving(spark, source_dir, period)
+    logs = dlv.period_logs(run.messages_raw(), run.sources["delivery_log"])
+    return _result_job(run, "keyed_scan", logs.withColumn(PERIOD, F.lit(run.labels[0])))
 
 
 def resolve_delivery_logs(spark: SparkSession, source_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """The delivery log stage table of the period."""
-    return _drop_period(monthly_run(spark, source_dir, period).delivery_logs())
+    return _stage_job(spark, source_dir, period, "delivery_logs", "delivery_logs")
 
 
 def dedup_messages(spark: SparkSession, source_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """The deduplicated message stage table of the period."""
-    return _drop_period(monthly_run(spark, source_dir, period).messages())
+    return _stage_job(spark, source_dir, period, "messages", "messages")
 
 
 def best_status(spark: SparkSession, source_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """The delivery status stage table of the period."""
-    return _drop_period(monthly_run(spark, source_dir, period).status())
+    return _stage_job(spark, source_dir, period, "delivery_status", "status")
 
 
 def last_click(spark: SparkSession, source_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """The click stage table of the period."""
-    return _drop_period(monthly_run(spark, source_dir, period).clicks())
+    return _stage_job(spark, source_dir, period, "last_clicks", "clicks")
 
 
 def delivery_join(spark: SparkSession, source_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """Recipients of the period before clicks."""
     from reachlens.plans import engagement as eng
 
-    run = monthly_run(spark, source_dir, period)
-    return eng.delivery_join(run.links(), run.messages(), run.status()).select(*eng.RECIPIENT_COLUMNS)
+    run = _saving(spark, source_dir, period)
+    joined = eng.delivery_join(run.links(), run.messages(), run.status()).select(PERIOD, *eng.RECIPIENT_COLUMNS)
+    return _result_job(run, "delivery_join", joined)
 
 
 def recipient_clicks(spark: SparkSession, source_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """Last clicks made by recipients of the link."""
     from reachlens.plans import engagement as eng
 
-    run = monthly_run(spark, source_dir, period)
+    run = _saving(spark, source_dir, period)
     recipients = eng.delivery_join(run.links(), run.messages(), run.status()).select(
         PERIOD, F.col("shorturl_id").alias("short_url_id"), "uid"
     )
-    return _drop_period(run.clicks().join(recipients, [PERIOD, "short_url_id", "uid"], "left_semi"))
+    kept = run.clicks().join(recipients, [PERIOD, "short_url_id", "uid"], "left_semi")
+    return _result_job(run, "recipient_clicks", kept)
 
 
 def publication_join(spark: SparkSession, source_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """The period's campaigns with the publication date of their content."""
-    run = monthly_run(spark, source_dir, period)
+    run = _saving(spark, source_dir, period)
     base = run.base().where(F.col("campaign_content_id") != 0)
     pub = run.publication()
     cond = (base["service_name"] == pub["__service"]) & (base["campaign_content_id"] == pub["__content_id"])
-    return base.join(pub, cond, "inner").select("campaign_id", "service_name", "campaign_content_id", "publication_date")
+    joined = base.join(pub, cond, "inner").select(
+        PERIOD, "campaign_id", "service_name", "campaign_content_id", "publication_date"
+    )
+    return _result_job(run, "publication_join", joined)
 
 
 def engagement_fact(spark: SparkSession, source_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """The engagement fact of the period."""
-    return _drop_period(monthly_run(spark, source_dir, period).fact())
+    return _stage_job(spark, source_dir, period, "engagement_fact", "fact")
 
 
 # ---------------------------------------------------------------- reports
 def click_rate_summary(spark: SparkSession, source_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """Click rate by campaign, speciality, service, content and user type; written as a report."""
-    run = monthly_run(spark, source_dir, period)
+    run = _saving(spark, source_dir, period)
     report = run.click_rate_summary()
     run.write_report("click_rate_summary", report)
-    return _drop_period(report).orderBy(F.col("click_rate").desc(), *rep.CLICK_RATE_KEYS)
+    saved = _result_job(run, "click_rate_summary", report)
+    return saved.orderBy(F.col("click_rate").desc(), *rep.CLICK_RATE_KEYS)
 
 
 def speciality_age_report(spark: SparkSession, source_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """Engagement by service, content, speciality and content age; written as a report."""
-    run = monthly_run(spark, source_dir, period)
+    run = _saving(spark, source_dir, period)
     report = run.speciality_age_report()
     run.write_report("speciality_age_report", report)
-    return _drop_period(report).orderBy(*rep.AGE_KEYS)
+    return _result_job(run, "speciality_age_report", report).orderBy(*rep.AGE_KEYS)
 
 
 def template_report(spark: SparkSession, source_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """Engagement by service, content, channel and template text; written compressed."""
-    run = monthly_run(spark, source_dir, period)
+    run = _saving(spark, source_dir, period)
     report = run.template_report()
     run.write_report("template_report", report, compression="gzip")
-    return _drop_period(report).orderBy(*rep.TEMPLATE_KEYS)
+    return _result_job(run, "template_report", report).orderBy(*rep.TEMPLATE_KEYS)
 
 
 def click_rate_by_state(spark: SparkSession, source_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """The click-rate summary segmented by the recipient's state."""
-    return _drop_period(monthly_run(spark, source_dir, period).click_rate_summary("State"))
+    run = _saving(spark, source_dir, period)
+    return _result_job(run, "click_rate_by_state", run.click_rate_summary("State"))
 
 
 def campaign_click_rate(spark: SparkSession, source_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """Recipients, clickers and click rate per campaign of the period."""
-    return _drop_period(rep.campaign_click_rate(monthly_run(spark, source_dir, period).fact()))
+    run = _saving(spark, source_dir, period)
+    return _result_job(run, "campaign_click_rate", rep.campaign_click_rate(run.fact()))
 
 
 def approx_campaign_recipients(spark: SparkSession, source_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """Approximate recipients and clickers per campaign of the period."""
-    return _drop_period(rep.approx_campaign_recipients(monthly_run(spark, source_dir, period).fact()))
+    run = _saving(spark, source_dir, period)
+    return _result_job(run, "approx_campaign_recipients", rep.approx_campaign_recipients(run.fact()))
 
 
 def monthly_click_trend(spark: SparkSession, source_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """Sends and clicks per send month and service, year to date."""
-    return _drop_period(rep.monthly_click_trend(monthly_run(spark, source_dir, period).fact()))
+    run = _saving(spark, source_dir, period)
+    return _result_job(run, "monthly_click_trend", rep.monthly_click_trend(run.fact()))
 
 
 def user_engagement_profile(spark: SparkSession, source_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """Messages, campaigns and clicks per recipient of the period."""
-    return _drop_period(rep.user_engagement_profile(monthly_run(spark, source_dir, period).fact()))
+    run = _saving(spark, source_dir, period)
+    return _result_job(run, "user_engagement_profile", rep.user_engagement_profile(run.fact()))
 
 
 def delivery_funnel(spark: SparkSession, source_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """Messages by channel and best delivery status."""
-    run = monthly_run(spark, source_dir, period)
-    return _drop_period(rep.delivery_funnel(run.status(), run.base()))
+    run = _saving(spark, source_dir, period)
+    return _result_job(run, "delivery_funnel", rep.delivery_funnel(run.status(), run.base()))
 
 
 def link_performance(spark: SparkSession, source_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """Recipients and clickers against all visits per campaign link."""
-    run = monthly_run(spark, source_dir, period)
-    return _drop_period(rep.link_performance(run.links(), run.fact(), run.sources["url_visits"]))
+    run = _saving(spark, source_dir, period)
+    return _result_job(run, "link_performance", rep.link_performance(run.links(), run.fact(), run.sources["url_visits"]))
 
 
 def content_reach_by_speciality(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -446,9 +482,9 @@ def approx_content_reach(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- data quality
 def campaign_rejects(spark: SparkSession, source_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """Year-to-date campaigns the base stage drops, with the reason; saved as a quarantine table."""
-    run = monthly_run(spark, source_dir, period)
+    run = _saving(spark, source_dir, period, "campaign_rejects")
     rejects = qa.campaign_rejects(run.sources["campaigns"], run.periods)
-    return _drop_period(run._stage("campaign_rejects", lambda: rejects))
+    return _stage_job_on(run, "campaign_rejects", lambda: rejects)
 
 
 def malformed_request_ids(spark: SparkSession, source_dir: str, strict: bool = False) -> DataFrame:
@@ -463,9 +499,9 @@ def malformed_request_ids(spark: SparkSession, source_dir: str, strict: bool = F
 
 def unmatched_links(spark: SparkSession, source_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """Link entries that reach no campaign of the period or have no short url."""
-    run = monthly_run(spark, source_dir, period)
+    run = _saving(spark, source_dir, period)
     s = run.sources
-    return _drop_period(qa.unmatched_links(run.base(), s["link_dictionary"], s["short_urls"], run.periods))
+    return _result_job(run, "unmatched_links", qa.unmatched_links(run.base(), s["link_dictionary"], s["short_urls"], run.periods))
 
 
 # ---------------------------------------------------------------- incremental tables
@@ -556,20 +592,20 @@ def click_rate_backfill(
 ) -> DataFrame:
     """The click-rate summary of every month of ``year`` in one job, each month
     written under its own period."""
-    run = monthly_run(spark, source_dir, Period.months_of(year), output_dir, reports_only=True)
+    run = monthly_run(spark, source_dir, Period.months_of(year), output_dir, reports_only=True, save=())
     report = run.click_rate_summary()
     run.write_report("click_rate_summary", report)
-    return report
+    return run.deliver("click_rate_summary", report)
 
 
 def speciality_age_backfill(
     spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR, output_dir: str | None = None
 ) -> DataFrame:
     """The speciality-by-content-age report of every month of ``year`` in one job."""
-    run = monthly_run(spark, source_dir, Period.months_of(year), output_dir, reports_only=True)
+    run = monthly_run(spark, source_dir, Period.months_of(year), output_dir, reports_only=True, save=())
     report = run.speciality_age_report()
     run.write_report("speciality_age_report", report)
-    return report.select("Date", *rep.AGE_KEYS, *rep.MEASURES)
+    return run.deliver("speciality_age_report", report).select("Date", *rep.AGE_KEYS, *rep.MEASURES)
 
 
 def monthly_reports(spark: SparkSession, source_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
@@ -617,7 +653,8 @@ def report_csv_export(spark: SparkSession, source_dir: str, period: str = DEFAUL
     name and reads it back: quotes, commas, newlines and outer spaces survive."""
     from reachlens.sources.sinks import read_csv_report
 
-    run = monthly_run(spark, source_dir, period)
+    run = _saving(spark, source_dir, period)
     report = run.template_report()
     (path,) = run.write_report("template_report", report, compression="gzip")
+    run.release()
     return read_csv_report(spark, path, report.drop(PERIOD).schema)

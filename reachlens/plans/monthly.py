@@ -19,6 +19,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -54,7 +55,12 @@ def report_order(report: str) -> list | None:
 
 
 class MonthlyRun:
-    """Stage tables and reports of one or more reporting periods."""
+    """Stage tables and reports of one or more reporting periods.
+
+    ``save`` names the stage tables to save; ``None`` saves every stage.
+    Stages not saved stay lazy and become part of the plan of whatever reads
+    them, so a job that needs only a report plans the whole chain as one query.
+    """
 
     def __init__(
         self,
@@ -66,6 +72,7 @@ class MonthlyRun:
         resume: bool = False,
         reports_only: bool = False,
         registry=cnt.REGISTRY,
+        save: Iterable[str] | None = None,
     ) -> None:
         self.sources = sources
         self.spark = sources.spark
@@ -76,6 +83,7 @@ class MonthlyRun:
         self.resume = resume
         self.reports_only = reports_only
         self.registry = registry
+        self.save = None if save is None else set(save)
         self.ledger: list[tuple[str, str, int, bool]] = []
         self._tables: dict[str, DataFrame] = {}
 
@@ -99,6 +107,12 @@ class MonthlyRun:
     def _stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         if name in self._tables:
             return self._tables[name]
+        if self.save is not None and name not in self.save:
+            # Several later stages read this one: keep it once per executor
+            # (spilling to disk) instead of recomputing it for each reader.
+            table = build().persist(StorageLevel.MEMORY_AND_DISK)
+            self._tables[name] = table
+            return table
         saved = self._saved(name) if self.resume else None
         if saved is None:
             built = build()
@@ -111,6 +125,21 @@ class MonthlyRun:
         self._tables[name] = table
         return table
 
+    def release(self) -> None:
+        """Drop the cached copies of stages that were not saved."""
+        for name, table in self._tables.items():
+            if self.save is not None and name not in self.save and table.storageLevel.useMemory | table.storageLevel.useDisk:
+                table.unpersist()
+
+    def deliver(self, name: str, df: DataFrame) -> DataFrame:
+        """Save a job's result partitioned by period, release cached stages and
+        return the saved result of this run's periods."""
+        path = os.path.join(self.out_dir, "results", name)
+        rows = write_partitioned(df, path)
+        self.ledger.append((name, ",".join(self.labels), rows, False))
+        self.release()
+        return self.spark.read.parquet(path).where(F.col(PERIOD).isin(self.labels))
+
     # -- stage tables -----------------------------------------------------
     def base(self) -> DataFrame:
         s = self.sources
