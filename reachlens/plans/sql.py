@@ -200,18 +200,22 @@ DEDUP_MESSAGES_SQL = _CHAIN + "SELECT * FROM dedup_messages"
 LAST_CLICK_SQL = _CHAIN + "SELECT * FROM last_click"
 ENGAGEMENT_FACT_SQL = _CHAIN + "SELECT * FROM engagement_fact"
 
-CLICK_RATE_SUMMARY_SQL = _CHAIN + """
-SELECT campaign_id, Speciality, service_name, campaign_content_id, usertype,
+def _click_rate_sql(segment: str) -> str:
+    return _CHAIN + f"""
+SELECT campaign_id, {segment}, service_name, campaign_content_id, usertype,
     CAST(count(DISTINCT uid) AS BIGINT) AS uid_count,
     CAST(sum(user_clicked) AS BIGINT) AS user_clicked_count,
     round_even(CAST(sum(user_clicked) AS DOUBLE) / count(DISTINCT uid) * 100 * 100, 0) / 100 AS click_rate
 FROM engagement_fact f LEFT JOIN profile p USING (uid)
 WHERE f.final_datetime >= $month_start AND f.final_datetime < $next_month
   AND f.channel_name IN ('sms', 'whatsapp')
-  AND p.usertype IN ('doctor', 'Medical Student') AND p.Speciality IS NOT NULL
+  AND p.usertype IN ('doctor', 'Medical Student') AND p.{segment} IS NOT NULL
 GROUP BY ALL
 """
 
+
+CLICK_RATE_SUMMARY_SQL = _click_rate_sql("Speciality")
+
 _MEASURES = """
     CAST(count(uid) AS BIGINT) AS count_uid,
     CAST(count(DISTINCT uid) AS BIGINT) AS distinct_uid,
@@ -241,3 +245,325 @@ SELECT campaign_id, CAST(count(*) AS BIGINT) AS fact_rows,
         / count(DISTINCT uid) * 100 * 100, 0) / 100 AS click_rate
 FROM engagement_fact GROUP BY campaign_id
 """
+
+
+# ---------------------------------------------------------------- single-table queries
+_SEND = "coalesce(schedule_date_time, final_datetime)"
+
+STRIP_UTM_SQL = f"""
+SELECT id, regexp_replace(regexp_replace(campaign_utmsource, '^{_SPACE}+', ''), '{_SPACE}+$$', '') AS campaign_utmsource
+FROM campaigns
+"""
+
+STRIP_FINAL_SUFFIX_SQL = "SELECT url_key, regexp_replace(campaign, '_final$$', '') AS campaign FROM link_dictionary"
+
+TRUNCATE_DESCRIPTION_SQL = """
+SELECT content_type, item_id, substr(coalesce(description, ''), 1, 200) AS description FROM content_items
+"""
+
+EFFECTIVE_SEND_TIME_SQL = f"SELECT id, {_SEND} AS send_time FROM campaigns"
+
+SPLIT_DATE_TIME_SQL = f"""
+SELECT id, CAST({_SEND} AS DATE) AS final_date, strftime({_SEND}, '%H:%M:%S') AS final_time FROM campaigns
+"""
+
+SHIFT_LOCAL_TIME_SQL = """
+SELECT short_url_id, uid, visited_at, visited_at + INTERVAL 330 MINUTE AS local_time FROM url_visits
+"""
+
+COERCE_CONTENT_ID_SQL = f"SELECT id, {_CONTENT_ID} AS content_id FROM campaigns"
+
+DECODE_DELIVERY_STATUS_SQL = f"""
+SELECT temp_id, status, {_STATUS_LABEL.format(c='status')} AS status_label, uid, channel, store FROM delivery_log
+"""
+
+DECODE_CRM_STATUS_SQL = """
+SELECT uid, CASE crmstatus WHEN 0 THEN 'New / Pending' WHEN 1 THEN 'Assigned' WHEN 2 THEN 'in-Progress'
+    WHEN 3 THEN 'Onboarded' WHEN 4 THEN 'Approved' WHEN 5 THEN 'Disapproved'
+    ELSE CAST(crmstatus AS VARCHAR) END AS crmstatus
+FROM physicians
+"""
+
+DECODE_SENDING_TYPE_SQL = """
+SELECT id, CASE campaign_sending_type WHEN 1 THEN 'schedule' WHEN 0 THEN 'instant' ELSE 'unknown' END AS sending_type
+FROM campaigns
+"""
+
+YTD_WINDOW_FILTER_SQL = "SELECT * FROM campaigns WHERE final_datetime >= $year_start AND final_datetime < $next_month"
+
+MONTH_WINDOW_FILTER_SQL = f"SELECT * FROM campaigns WHERE month({_SEND}) BETWEEN $m_lo AND $m_hi"
+
+TARGET_MONTH_FILTER_SQL = f"SELECT * FROM campaigns WHERE {_SEND} >= $month_start AND {_SEND} < $next_month"
+
+TEST_LINK_FILTER_SQL = """
+SELECT * FROM link_dictionary
+WHERE service_code IS NOT NULL AND campaign IS NOT NULL
+  AND NOT campaign ILIKE '%_self' AND NOT campaign ILIKE '%_ab'
+"""
+
+COMPLETE_LINKS_SQL = """
+SELECT * FROM link_dictionary
+WHERE url_key IS NOT NULL AND service_code IS NOT NULL AND page_id IS NOT NULL AND user_name IS NOT NULL
+  AND campaign IS NOT NULL AND created_at IS NOT NULL
+"""
+
+_CAMPAIGN_NAMES = """
+FROM campaigns c
+LEFT JOIN (SELECT id, name FROM code_lookups WHERE dim = 'service') svc ON svc.id = c.campaign_service_id
+LEFT JOIN (SELECT id, name FROM code_lookups WHERE dim = 'department') dep ON dep.id = c.campaign_department_id
+LEFT JOIN (SELECT id, name FROM code_lookups WHERE dim = 'campaign_type') ctype ON ctype.id = c.campaign_campaigntype_id
+LEFT JOIN (SELECT id, name FROM code_lookups WHERE dim = 'channel') chan ON chan.id = c.campaign_channel_id
+"""
+
+CAMPAIGN_DIMENSIONS_SQL = f"""
+SELECT c.id, svc.name AS service_name, dep.name AS department_name, ctype.name AS campaign_type,
+    chan.name AS channel_name
+{_CAMPAIGN_NAMES}
+"""
+
+SCOPE_FILTER_SQL = f"""
+SELECT * FROM (
+    SELECT c.id, svc.name AS service_name, chan.name AS channel_name,
+        CASE WHEN c.campaign_content_id IS NOT NULL THEN
+            {_CONTENT_ID.replace('campaign_content_id', 'c.campaign_content_id')} END AS content_id
+    {_CAMPAIGN_NAMES}
+) WHERE channel_name IN ('sms', 'whatsapp')
+  AND service_name IN ('Training', 'MedWiki', 'E-Paper', 'Clinical Videos', 'Digital CME', 'Grand Rounds', 'SPQs')
+  AND content_id IS NOT NULL AND content_id <> 0
+"""
+
+CAMPAIGN_TEMPLATES_SQL = """
+SELECT c.id, t.name AS template_name, t.content AS template_content
+FROM campaigns c
+LEFT JOIN templates t ON lower(t.channel_code) = lower(c.campaign_channel_code) AND t.template_id = c.template_id
+"""
+
+USER_PROFILE_SQL = """
+SELECT p.uid, spec.name AS Speciality, ut.name AS usertype, st.name AS State
+FROM physicians p
+LEFT JOIN (SELECT id, name FROM code_lookups WHERE dim = 'speciality') spec ON spec.id = p.primary_specialty
+LEFT JOIN (SELECT id, name FROM code_lookups WHERE dim = 'master_user_type') ut ON ut.id = p.master_user_type_id
+LEFT JOIN (SELECT id, name FROM code_lookups WHERE dim = 'state') st ON st.id = p.state
+WHERE p.uid > 0
+"""
+
+
+def _dim(dim: str, alias: str, col: str) -> str:
+    return f"LEFT JOIN (SELECT id, name FROM code_lookups WHERE dim = '{dim}') {alias} ON {alias}.id = p.{col}\n"
+
+
+USER_DIMENSION_SQL = (
+    """
+SELECT p.uid AS user_master_id, p.first_name, p.last_name, ut.name AS user_type,
+    CASE p.crmstatus WHEN 0 THEN 'New / Pending' WHEN 1 THEN 'Assigned' WHEN 2 THEN 'in-Progress'
+        WHEN 3 THEN 'Onboarded' WHEN 4 THEN 'Approved' WHEN 5 THEN 'Disapproved'
+        ELSE CAST(p.crmstatus AS VARCHAR) END AS crmstatus,
+    deg.name AS degree_name, p.gender AS Sex, zn.name AS Zone, spec.name AS Speciality, ct.name AS City,
+    st.name AS State, co.name AS Country, mc.name AS medical_council
+FROM physicians p
+"""
+    + _dim("user_type", "ut", "user_type_id")
+    + _dim("degree", "deg", "degree")
+    + _dim("zone", "zn", "zone")
+    + _dim("speciality", "spec", "primary_specialty")
+    + _dim("city", "ct", "city")
+    + _dim("state", "st", "state")
+    + _dim("country", "co", "country")
+    + _dim("council", "mc", "medical_council")
+    + "WHERE p.uid > 0\n"
+)
+
+_KEYED_TYPES = "('MedWiki', 'Clinical_Video', 'Digital CME')"
+
+CONTENT_CATEGORY_SQL = f"""
+SELECT i.content_type, i.item_id,
+    CASE WHEN i.content_type IN {_KEYED_TYPES} THEN cat.name
+         WHEN i.content_type IN ('E-Pub', 'SPQs', 'Grand Round') THEN i.category_text
+         WHEN i.content_type = 'Training' THEN 'none' END AS category_name
+FROM content_items i
+LEFT JOIN (SELECT id, name FROM code_lookups WHERE dim = 'content_category') cat ON cat.id = i.category_id
+"""
+
+UNION_CONTENT_TYPES_SQL = f"""
+SELECT content_type, item_id, title,
+    CASE WHEN content_type = 'MedWiki' THEN description END AS description,
+    CASE WHEN content_type IN {_KEYED_TYPES} THEN category_id END AS category_id,
+    CASE WHEN content_type IN ('E-Pub', 'SPQs', 'Grand Round') THEN category_text END AS category_text,
+    published_at, status
+FROM content_items
+WHERE content_type IN ('MedWiki', 'Clinical_Video', 'Digital CME', 'E-Pub', 'SPQs', 'Grand Round', 'Training')
+  AND NOT (content_type IN {_KEYED_TYPES} AND item_id <= 0)
+"""
+
+CONTENT_SPECIALITIES_SQL = """
+SELECT content_type, item_id, array_to_string(list_sort(list_distinct(list(spec.name))), ', ') AS specialities
+FROM (SELECT content_type, item_id, unnest(speciality_ids) AS sid FROM content_items) i
+JOIN (SELECT id, name FROM code_lookups WHERE dim = 'speciality') spec ON spec.id = i.sid
+GROUP BY content_type, item_id
+"""
+
+_TAG_TYPE = """CASE t.content_type WHEN 1 THEN 'MedWiki' WHEN 2 THEN 'Clinical_Video' WHEN 3 THEN 'Digital CME'
+    WHEN 4 THEN 'Grand Round' WHEN 5 THEN 'SPQs' WHEN 6 THEN 'E-Pub' WHEN 7 THEN 'Training' END"""
+
+CONTENT_TAG_LISTS_SQL = f"""
+SELECT {_TAG_TYPE} AS content_type, t.content_id,
+    CASE WHEN count(*) FILTER (WHERE t.tag_status = 1) > 0
+        THEN array_to_string(list_sort(list(m.name) FILTER (WHERE t.tag_status = 1)), ', ') END AS primary_tag,
+    CASE WHEN count(*) FILTER (WHERE t.tag_status = 2) > 0
+        THEN array_to_string(list_sort(list(m.name) FILTER (WHERE t.tag_status = 2)), ', ') END AS secondary_tag
+FROM content_tags t
+JOIN (SELECT id, name FROM code_lookups WHERE dim = 'mesh') m ON m.id = t.mesh_id
+WHERE t.tag_status IN (1, 2) AND t.content_type BETWEEN 1 AND 7
+GROUP BY 1, 2
+"""
+
+_ACTIVITY_TYPE = """CASE activity_service_type_id WHEN 2 THEN 'MedWiki' WHEN 11 THEN 'Clinical_Video'
+    WHEN 3 THEN 'Digital CME' WHEN 13 THEN 'E-Pub' WHEN 7 THEN 'SPQs' WHEN 6 THEN 'Grand Round'
+    WHEN 15 THEN 'Training' END"""
+
+CONTENT_REACH_SQL = f"""
+SELECT {_ACTIVITY_TYPE} AS content_type, activity_page_id AS type_id,
+    CAST(count(DISTINCT user_data_id) AS BIGINT) AS reach, CAST(count(*) AS BIGINT) AS popularity
+FROM user_activities
+WHERE activity_service_type_id IN (2, 11, 3, 13, 7, 6, 15) AND user_data_id IS NOT NULL AND user_data_id <> 0
+GROUP BY 1, 2
+"""
+
+CONTENT_CATALOG_SQL = f"""
+WITH u AS ({UNION_CONTENT_TYPES_SQL}),
+cat AS ({CONTENT_CATEGORY_SQL}),
+spec AS ({CONTENT_SPECIALITIES_SQL}),
+tags AS ({CONTENT_TAG_LISTS_SQL}),
+reach AS ({CONTENT_REACH_SQL})
+SELECT u.item_id AS type_id, u.title, substr(coalesce(u.description, ''), 1, 200) AS description,
+    cat.category_name, u.published_at AS publication_date, u.status, spec.specialities,
+    u.content_type AS type, tags.primary_tag, tags.secondary_tag,
+    coalesce(reach.reach, 0) AS reach, coalesce(reach.popularity, 0) AS popularity
+FROM u
+JOIN cat ON cat.content_type = u.content_type AND cat.item_id = u.item_id
+LEFT JOIN spec ON spec.content_type = u.content_type AND spec.item_id = u.item_id
+LEFT JOIN tags ON tags.content_type = u.content_type AND tags.content_id = u.item_id
+LEFT JOIN reach ON reach.content_type = u.content_type AND reach.type_id = u.item_id
+"""
+
+CONTENT_REACH_BY_SPECIALITY_SQL = f"""
+SELECT {_ACTIVITY_TYPE} AS content_type, p.Speciality,
+    CAST(count(DISTINCT a.user_data_id) AS BIGINT) AS users, CAST(count(*) AS BIGINT) AS activities,
+    CAST(count(DISTINCT a.activity_page_id) AS BIGINT) AS items
+FROM user_activities a LEFT JOIN ({USER_PROFILE_SQL}) p ON p.uid = a.user_data_id
+WHERE a.activity_service_type_id IN (2, 11, 3, 13, 7, 6, 15) AND a.user_data_id IS NOT NULL AND a.user_data_id <> 0
+GROUP BY 1, 2
+"""
+
+EXPLODE_TRANSACTION_IDS_SQL = f"""
+SELECT id, CAST(unnest(range(len(l))) AS INTEGER) AS pos, unnest(l) AS transaction_id
+FROM (SELECT id, {_tx_list('final_request_id')} AS l FROM campaigns)
+"""
+
+MALFORMED_REQUEST_IDS_SQL = """
+SELECT id, final_request_id AS raw FROM campaigns
+WHERE final_request_id IS NOT NULL AND NOT json_valid(replace(final_request_id, chr(10), ''))
+"""
+
+CONTENT_AGE_AT_SEND_SQL = f"""
+SELECT id, CAST(n AS INTEGER) AS month_diff,
+    CASE WHEN n <= 1 THEN '1' WHEN n = 2 THEN '2' WHEN n = 3 THEN '3' ELSE '3+' END AS age_bucket
+FROM (
+    SELECT c.id, (year({_SEND}) - year(i.published_at)) * 12 + month({_SEND}) - month(i.published_at) AS n
+    FROM campaigns c
+    JOIN (SELECT id, name FROM code_lookups WHERE dim = 'service') svc ON svc.id = c.campaign_service_id
+    JOIN content_items i ON i.content_type = CASE svc.name WHEN 'MedWiki' THEN 'MedWiki'
+            WHEN 'Clinical Videos' THEN 'Clinical_Video' WHEN 'Digital CME' THEN 'Digital CME'
+            WHEN 'E-Paper' THEN 'E-Pub' WHEN 'SPQs' THEN 'SPQs' WHEN 'Grand Rounds' THEN 'Grand Round'
+            WHEN 'Training' THEN 'Training' END
+        AND i.item_id = {_CONTENT_ID.replace('campaign_content_id', 'c.campaign_content_id')}
+    WHERE c.campaign_content_id IS NOT NULL AND i.published_at IS NOT NULL AND {_SEND} IS NOT NULL
+)
+"""
+
+CAMPAIGN_REJECTS_SQL = f"""
+SELECT id, CASE
+        WHEN NOT (month({_SEND}) BETWEEN $m_lo AND $m_hi) THEN 'outside_month_window'
+        WHEN campaign_utmsource IS NULL THEN 'null_utm_source'
+        WHEN final_request_id IS NULL THEN 'null_request_ids'
+        WHEN {_CONTENT_ID} IS NULL THEN 'bad_content_id' END AS reason
+FROM campaigns
+WHERE final_datetime >= $year_start AND final_datetime < $next_month AND reason IS NOT NULL
+"""
+
+UNRESOLVED_TRANSACTIONS_SQL = _CHAIN + """
+SELECT DISTINCT i.transaction_id,
+    coalesce(EXISTS (SELECT 1 FROM message_temp f WHERE f.store = 'fallback' AND f.transaction_id = i.transaction_id), false) AS in_fallback
+FROM ids i LEFT JOIN cov USING (transaction_id)
+WHERE i.transaction_id IS NOT NULL AND (cov.transaction_id IS NULL OR NOT cov.has_primary OR cov.primary_incomplete)
+"""
+
+KEYED_SCAN_SQL = _CHAIN + "SELECT temp_id, status, uid, channel, store FROM logs"
+
+DELIVERY_JOIN_SQL = _CHAIN + """
+SELECT lt.campaign_id, lt.shorturl_id, lt.tx AS transaction_id, d.temp_id, b.status, b.uid, b.channel
+FROM link_tx lt
+JOIN dedup_messages d ON d.campaign_id = lt.campaign_id AND d.transaction_id = lt.tx
+JOIN best_status b ON b.id = d.temp_id
+"""
+
+RECIPIENT_CLICKS_SQL = _CHAIN + """
+SELECT * FROM last_click c WHERE EXISTS (
+    SELECT 1 FROM engagement_fact f WHERE f.shorturl_id = c.short_url_id AND f.uid = c.uid)
+"""
+
+PUBLICATION_JOIN_SQL = _CHAIN + """
+SELECT b.campaign_id, b.service_name, b.campaign_content_id, pub.published_at AS publication_date
+FROM base b JOIN publication pub ON pub.service = b.service_name AND pub.item_id = b.campaign_content_id
+WHERE b.campaign_content_id <> 0
+"""
+
+CLICK_RATE_BY_STATE_SQL = _click_rate_sql("State")
+
+DELIVERY_FUNNEL_SQL = _CHAIN + """
+SELECT base.channel_name, b.status, CAST(count(*) AS BIGINT) AS messages,
+    CAST(count(DISTINCT b.uid) AS BIGINT) AS recipients
+FROM best_status b LEFT JOIN base ON base.campaign_id = b.campaign_id
+GROUP BY 1, 2
+"""
+
+MONTHLY_CLICK_TREND_SQL = _CHAIN + """
+SELECT CAST(date_trunc('month', final_datetime) AS DATE) AS send_month, service_name,
+    CAST(count(*) AS BIGINT) AS fact_rows, CAST(count(DISTINCT uid) AS BIGINT) AS recipients,
+    CAST(sum(user_clicked) AS BIGINT) AS clicked_rows, CAST(count(DISTINCT campaign_id) AS BIGINT) AS campaigns
+FROM engagement_fact GROUP BY 1, 2
+"""
+
+USER_ENGAGEMENT_PROFILE_SQL = _CHAIN + """
+SELECT uid, CAST(count(DISTINCT temp_id) AS BIGINT) AS messages,
+    CAST(count(DISTINCT campaign_id) AS BIGINT) AS campaigns,
+    CAST(count(DISTINCT CASE WHEN user_clicked = 1 THEN campaign_id END) AS BIGINT) AS clicked_campaigns,
+    max(click_date) AS last_click_date
+FROM engagement_fact GROUP BY uid
+"""
+
+LINK_PERFORMANCE_SQL = _CHAIN + """
+SELECT l.shorturl_id,
+    coalesce(f.recipients, 0) AS recipients, coalesce(f.clickers, 0) AS clickers,
+    coalesce(v.visits, 0) AS visits, coalesce(v.visitors, 0) AS visitors
+FROM (SELECT DISTINCT shorturl_id FROM campaign_links) l
+LEFT JOIN (SELECT shorturl_id, CAST(count(DISTINCT uid) AS BIGINT) AS recipients,
+        CAST(count(DISTINCT CASE WHEN user_clicked = 1 THEN uid END) AS BIGINT) AS clickers
+    FROM engagement_fact GROUP BY 1) f USING (shorturl_id)
+LEFT JOIN (SELECT short_url_id AS shorturl_id, CAST(count(*) AS BIGINT) AS visits,
+        CAST(count(DISTINCT CASE WHEN uid <> 0 THEN uid END) AS BIGINT) AS visitors
+    FROM url_visits GROUP BY 1) v USING (shorturl_id)
+"""
+
+UNMATCHED_LINKS_SQL = _CHAIN + """
+SELECT url_key, CASE WHEN bool_or(shorturl_id IS NULL) THEN 'no_short_url'
+        WHEN NOT bool_or(matched) THEN 'no_campaign' END AS reason
+FROM (
+    SELECT ld.url_key, su.id AS shorturl_id,
+        regexp_replace(ld.campaign, '_final$$', '') IN (SELECT campaign_utmsource FROM base) AS matched
+    FROM link_dictionary ld LEFT JOIN short_urls su ON su.url_key = ld.url_key
+    WHERE ld.created_at >= $year_start AND ld.service_code IS NOT NULL AND ld.campaign IS NOT NULL
+      AND NOT ld.campaign ILIKE '%_self' AND NOT ld.campaign ILIKE '%_ab'
+)
+GROUP BY url_key HAVING reason IS NOT NULL
+"""
