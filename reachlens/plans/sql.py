@@ -567,3 +567,42 @@ FROM (
 )
 GROUP BY url_key HAVING reason IS NOT NULL
 """
+
+
+# ---------------------------------------------------------------- incremental tables
+STREAMING_LAST_CLICK_SQL = """
+SELECT short_url_id, uid, t AS last_visit, CAST(t AS DATE) AS date, strftime(t, '%H:%M:%S') AS time, visits
+FROM (SELECT short_url_id, uid, max(visited_at) + INTERVAL 330 MINUTE AS t, CAST(count(*) AS BIGINT) AS visits
+      FROM url_visits GROUP BY short_url_id, uid)
+"""
+
+UPSERT_LAST_CLICKS_SQL = """
+SELECT short_url_id, uid, max(visited_at) + INTERVAL 330 MINUTE AS last_visit FROM url_visits GROUP BY short_url_id, uid
+"""
+
+STREAMING_BEST_STATUS_SQL = """
+SELECT temp_id, status, uid, channel, store, events FROM (
+    SELECT *, row_number() OVER (PARTITION BY temp_id ORDER BY
+            CASE status WHEN 4 THEN 4 WHEN 2 THEN 3 WHEN 1 THEN 2 WHEN 3 THEN 1 ELSE 0 END DESC,
+            uid, channel, store, status) AS rn,
+        CAST(count(*) OVER (PARTITION BY temp_id) AS BIGINT) AS events
+    FROM delivery_log WHERE status IS NOT NULL AND uid IS NOT NULL AND channel IS NOT NULL
+) WHERE rn = 1
+"""
+
+MERGE_DELIVERY_STATUS_SQL = f"SELECT temp_id, status, uid, channel, store FROM ({STREAMING_BEST_STATUS_SQL})"
+
+STREAMING_CONTENT_REACH_SQL = f"""
+SELECT {_ACTIVITY_TYPE} AS content_type, activity_page_id AS type_id,
+    CAST(count(DISTINCT user_data_id) AS BIGINT) AS reach, CAST(count(*) AS BIGINT) AS popularity,
+    max(activity_at) AS last_activity_at
+FROM user_activities
+WHERE activity_service_type_id IN (2, 11, 3, 13, 7, 6, 15) AND user_data_id IS NOT NULL AND user_data_id <> 0
+GROUP BY 1, 2
+"""
+
+STREAMING_DAILY_LINK_VISITS_SQL = """
+SELECT short_url_id, CAST(visited_at + INTERVAL 330 MINUTE AS DATE) AS local_day,
+    CAST(count(*) AS BIGINT) AS visits, CAST(count(DISTINCT CASE WHEN uid <> 0 THEN uid END) AS BIGINT) AS visitors
+FROM url_visits GROUP BY 1, 2
+"""

@@ -63,3 +63,21 @@ def test_matches_sql(spark, scale, job, query):
     source = data_dir(scale)
     df = job(spark, source)
     assert_same_rows(df, source, sql.for_period(query, PERIOD), columns=df.columns)
+
+
+INCREMENTAL = [
+    (jobs.streaming_last_click, sql.STREAMING_LAST_CLICK_SQL),
+    (jobs.streaming_best_status, sql.STREAMING_BEST_STATUS_SQL),
+    (jobs.streaming_content_reach, sql.STREAMING_CONTENT_REACH_SQL),
+    (jobs.streaming_daily_link_visits, sql.STREAMING_DAILY_LINK_VISITS_SQL),
+    (jobs.upsert_last_clicks, sql.UPSERT_LAST_CLICKS_SQL),
+    (jobs.merge_delivery_status, sql.MERGE_DELIVERY_STATUS_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,query", INCREMENTAL, ids=[c[0].__name__ for c in INCREMENTAL])
+def test_incremental_matches_sql(spark, scale, job, query, out_dir):
+    source = data_dir(scale)
+    df = job(spark, source, output_dir=out_dir)
+    assert_same_rows(df, source, query, columns=df.columns)
