@@ -17,6 +17,7 @@ such a transaction, since those decide message ownership and status ties.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark import StorageLevel
@@ -84,6 +85,7 @@ class MonthlyRun:
         self.reports_only = reports_only
         self.registry = registry
         self.save = None if save is None else set(save)
+        self.run_id = uuid.uuid4().hex[:12]
         self.ledger: list[tuple[str, str, int, bool]] = []
         self._tables: dict[str, DataFrame] = {}
 
@@ -133,8 +135,12 @@ class MonthlyRun:
 
     def deliver(self, name: str, df: DataFrame) -> DataFrame:
         """Save a job's result partitioned by period, release cached stages and
-        return the saved result of this run's periods."""
-        path = os.path.join(self.out_dir, "results", name)
+        return the saved result of this run's periods.
+
+        Results go to a folder of their own per run, so a later run of the same
+        job never replaces files an earlier result is still read from.
+        """
+        path = os.path.join(self.out_dir, "results", name, f"run={self.run_id}")
         rows = write_partitioned(df, path)
         self.ledger.append((name, ",".join(self.labels), rows, False))
         self.release()

@@ -7,13 +7,35 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DateType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 from pyspark.sql.utils import AnalysisException
 
 from reachlens.functions.time import local_time, time_of_day
 
 BATCH = "batch_id"
 
+_TYPES = {
+    "bigint": LongType(),
+    "int": IntegerType(),
+    "string": StringType(),
+    "date": DateType(),
+    "timestamp_ntz": TimestampNTZType(),
+}
+
+
+def _schema(ddl: str) -> StructType:
+    """A flat schema from 'name type, ...' text, without needing a session."""
+    fields = [part.split() for part in ddl.split(",")]
+    return StructType([StructField(name, _TYPES[kind], True) for name, kind in fields])
+
 
 class BatchMergedTable:
     """A keyed table kept as per-batch partial results, reduced on read.
@@ -82,7 +104,7 @@ def stream_into(
 
 
 # ---------------------------------------------------------------- last clicks
-LAST_CLICK_PARTIAL = StructType.fromDDL("short_url_id bigint, uid bigint, last_at timestamp_ntz, visits bigint")
+LAST_CLICK_PARTIAL = _schema("short_url_id bigint, uid bigint, last_at timestamp_ntz, visits bigint")
 
 
 def last_click_partial(visits: DataFrame) -> DataFrame:
@@ -112,7 +134,7 @@ def last_click_table(spark: SparkSession, path: str) -> BatchMergedTable:
 
 
 # ---------------------------------------------------------------- best status
-BEST_STATUS_PARTIAL = StructType.fromDDL(
+BEST_STATUS_PARTIAL = _schema(
     "temp_id bigint, status int, uid bigint, channel string, store string, events bigint"
 )
 
@@ -153,7 +175,7 @@ def best_status_table(spark: SparkSession, path: str) -> BatchMergedTable:
 
 
 # ---------------------------------------------------------------- content reach
-REACH_PARTIAL = StructType.fromDDL(
+REACH_PARTIAL = _schema(
     "content_type string, type_id bigint, user_data_id bigint, activities bigint, last_activity_at timestamp_ntz"
 )
 
@@ -182,7 +204,7 @@ def reach_table(spark: SparkSession, path: str, registry=None) -> BatchMergedTab
 
 
 # ---------------------------------------------------------------- daily link visits
-DAILY_PARTIAL = StructType.fromDDL("short_url_id bigint, local_day date, uid bigint, visits bigint")
+DAILY_PARTIAL = _schema("short_url_id bigint, local_day date, uid bigint, visits bigint")
 
 
 def daily_visits_partial(visits: DataFrame) -> DataFrame:
