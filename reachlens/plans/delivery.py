@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachlens.functions.codes import decode_delivery_status, status_priority
@@ -33,13 +33,15 @@ def chosen_events(logs: DataFrame) -> DataFrame:
     """Primary events of each message, or its fallback events when it has no
     primary event at all; then only complete events, with status decoded.
 
-    Incomplete primary events are dropped, not replaced by fallback ones.
+    Incomplete primary events are dropped, not replaced by fallback ones.  The
+    per-message test is a window over ``temp_id``: the logs arrive partitioned
+    by ``temp_id`` from the key filter, so the table is scanned once and the
+    join to messages that follows needs no new shuffle of it.
     """
-    has_primary = logs.groupBy("temp_id").agg(
-        F.max(F.when(F.col("store") == PRIMARY, 1).otherwise(0)).alias("__has_primary")
-    )
+    per_message = Window.partitionBy("temp_id")
+    has_primary = F.max((F.col("store") == PRIMARY).cast("int")).over(per_message)
     return (
-        logs.join(has_primary, "temp_id", "left")
+        logs.withColumn("__has_primary", has_primary)
         .where(
             (F.col("store") == PRIMARY)
             | ((F.col("store") == FALLBACK) & (F.col("__has_primary") == 0))
