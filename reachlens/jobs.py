@@ -386,26 +386,25 @@ def engagement_fact(spark: SparkSession, source_dir: str, period: str = DEFAULT_
 def click_rate_summary(spark: SparkSession, source_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """Click rate by campaign, speciality, service, content and user type; written as a report."""
     run = _saving(spark, source_dir, period)
-    report = run.click_rate_summary()
-    run.write_report("click_rate_summary", report)
-    saved = _result_job(run, "click_rate_summary", report)
-    return saved.orderBy(F.col("click_rate").desc(), *rep.CLICK_RATE_KEYS)
+    saved = run.deliver("click_rate_summary", run.click_rate_summary())
+    run.write_report("click_rate_summary", saved)
+    return _drop_period(saved).orderBy(F.col("click_rate").desc(), *rep.CLICK_RATE_KEYS)
 
 
 def speciality_age_report(spark: SparkSession, source_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """Engagement by service, content, speciality and content age; written as a report."""
     run = _saving(spark, source_dir, period)
-    report = run.speciality_age_report()
-    run.write_report("speciality_age_report", report)
-    return _result_job(run, "speciality_age_report", report).orderBy(*rep.AGE_KEYS)
+    saved = run.deliver("speciality_age_report", run.speciality_age_report())
+    run.write_report("speciality_age_report", saved)
+    return _drop_period(saved).orderBy(*rep.AGE_KEYS)
 
 
 def template_report(spark: SparkSession, source_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """Engagement by service, content, channel and template text; written compressed."""
     run = _saving(spark, source_dir, period)
-    report = run.template_report()
-    run.write_report("template_report", report, compression="gzip")
-    return _result_job(run, "template_report", report).orderBy(*rep.TEMPLATE_KEYS)
+    saved = run.deliver("template_report", run.template_report())
+    run.write_report("template_report", saved, compression="gzip")
+    return _drop_period(saved).orderBy(*rep.TEMPLATE_KEYS)
 
 
 def click_rate_by_state(spark: SparkSession, source_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
@@ -593,9 +592,9 @@ def click_rate_backfill(
     """The click-rate summary of every month of ``year`` in one job, each month
     written under its own period."""
     run = monthly_run(spark, source_dir, Period.months_of(year), output_dir, reports_only=True, save=())
-    report = run.click_rate_summary()
-    run.write_report("click_rate_summary", report)
-    return run.deliver("click_rate_summary", report)
+    saved = run.deliver("click_rate_summary", run.click_rate_summary())
+    run.write_report("click_rate_summary", saved)
+    return saved
 
 
 def speciality_age_backfill(
@@ -603,9 +602,9 @@ def speciality_age_backfill(
 ) -> DataFrame:
     """The speciality-by-content-age report of every month of ``year`` in one job."""
     run = monthly_run(spark, source_dir, Period.months_of(year), output_dir, reports_only=True, save=())
-    report = run.speciality_age_report()
-    run.write_report("speciality_age_report", report)
-    return run.deliver("speciality_age_report", report).select("Date", *rep.AGE_KEYS, *rep.MEASURES)
+    saved = run.deliver("speciality_age_report", run.speciality_age_report())
+    run.write_report("speciality_age_report", saved)
+    return saved.select("Date", *rep.AGE_KEYS, *rep.MEASURES)
 
 
 def monthly_reports(spark: SparkSession, source_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
@@ -654,7 +653,6 @@ def report_csv_export(spark: SparkSession, source_dir: str, period: str = DEFAUL
     from reachlens.sources.sinks import read_csv_report
 
     run = _saving(spark, source_dir, period)
-    report = run.template_report()
-    (path,) = run.write_report("template_report", report, compression="gzip")
-    run.release()
-    return read_csv_report(spark, path, report.drop(PERIOD).schema)
+    saved = run.deliver("template_report", run.template_report())
+    (path,) = run.write_report("template_report", saved, compression="gzip")
+    return read_csv_report(spark, path, saved.drop(PERIOD).schema)

@@ -27,13 +27,24 @@ def with_names(
 ) -> DataFrame:
     """Add one name column per (id column, dim, output column); null when unknown.
 
-    ``prefix`` is put before each output name, for when an output name equals
-    an input column up to case (Spark resolves names case-insensitively).
+    All lookups of one call join against the same slice of the dictionary
+    (the dims they need), so Spark builds and ships that slice once and
+    reuses it for every join.  ``prefix`` is put before each output name, for
+    when an output name equals an input column up to case (Spark resolves
+    names case-insensitively).
     """
+    specs = list(specs)
+    dims = sorted({dim for _, dim, _ in specs})
+    slice_ = lookups.where(F.col("dim").isin(dims)).select(
+        F.col("id").alias("__lk_id"), F.col("dim").alias("__lk_dim"), F.col("name").alias("__lk_name")
+    )
     out = df
     for i, (id_col, dim, name_col) in enumerate(specs):
-        key = f"__lookup_key_{i}"
-        out = out.join(
-            dimension(lookups, dim, key, prefix + name_col), F.col(id_col) == F.col(key), "left"
-        ).drop(key)
+        side = slice_.select(
+            F.col("__lk_id").alias(f"__lk_id_{i}"),
+            F.col("__lk_dim").alias(f"__lk_dim_{i}"),
+            F.col("__lk_name").alias(prefix + name_col),
+        )
+        cond = (F.col(id_col) == F.col(f"__lk_id_{i}")) & (F.col(f"__lk_dim_{i}") == F.lit(dim))
+        out = out.join(side, cond, "left").drop(f"__lk_id_{i}", f"__lk_dim_{i}")
     return out

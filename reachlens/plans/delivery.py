@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachlens.functions.codes import decode_delivery_status, status_priority
@@ -34,14 +34,16 @@ def chosen_events(logs: DataFrame) -> DataFrame:
     primary event at all; then only complete events, with status decoded.
 
     Incomplete primary events are dropped, not replaced by fallback ones.  The
-    per-message test is a window over ``temp_id``: the logs arrive partitioned
-    by ``temp_id`` from the key filter, so the table is scanned once and the
-    join to messages that follows needs no new shuffle of it.
+    per-message test is an aggregate joined back rather than a window: it is
+    reduced map-side, so one message with a huge number of events never sits
+    in a single task, and the join back can be split by adaptive skew
+    handling.  It reads only ``temp_id`` and ``store``.
     """
-    per_message = Window.partitionBy("temp_id")
-    has_primary = F.max((F.col("store") == PRIMARY).cast("int")).over(per_message)
+    has_primary = logs.groupBy("temp_id").agg(
+        F.max((F.col("store") == PRIMARY).cast("int")).alias("__has_primary")
+    )
     return (
-        logs.withColumn("__has_primary", has_primary)
+        logs.join(has_primary, "temp_id", "left")
         .where(
             (F.col("store") == PRIMARY)
             | ((F.col("store") == FALLBACK) & (F.col("__has_primary") == 0))
