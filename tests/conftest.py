@@ -36,6 +36,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.maxMetadataStringLength", "10000")
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
