@@ -106,6 +106,11 @@ class MonthlyRun:
             return None
         return df
 
+    def _read_back(self, path: str, written: DataFrame) -> DataFrame:
+        """A saved table read with the schema and column order it was written
+        with (an empty table has no files to infer them from)."""
+        return self.spark.read.schema(written.schema).parquet(path).select(*written.columns)
+
     def _stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         if name in self._tables:
             return self._tables[name]
@@ -120,7 +125,7 @@ class MonthlyRun:
             built = build()
             rows = write_partitioned(built, self.stage_path(name))
             self.ledger.append((name, ",".join(self.labels), rows, False))
-            saved = self.spark.read.parquet(self.stage_path(name))
+            saved = self._read_back(self.stage_path(name), built)
         else:
             self.ledger.append((name, ",".join(self.labels), -1, True))
         table = saved.where(F.col(PERIOD).isin(self.labels))
@@ -144,7 +149,7 @@ class MonthlyRun:
         rows = write_partitioned(df, path)
         self.ledger.append((name, ",".join(self.labels), rows, False))
         self.release()
-        return self.spark.read.parquet(path).where(F.col(PERIOD).isin(self.labels))
+        return self._read_back(path, df).where(F.col(PERIOD).isin(self.labels))
 
     # -- stage tables -----------------------------------------------------
     def base(self) -> DataFrame:
@@ -220,9 +225,10 @@ class MonthlyRun:
         if "users" not in self._tables:
             s = self.sources
             path = os.path.join(self.out_dir, "users")
-            rows = write_table(usr.user_dimension(s["physicians"], s["code_lookups"]), path)
+            built = usr.user_dimension(s["physicians"], s["code_lookups"])
+            rows = write_table(built, path)
             self.ledger.append(("users", "", rows, False))
-            self._tables["users"] = self.spark.read.parquet(path)
+            self._tables["users"] = self._read_back(path, built)
         return self._tables["users"]
 
     def catalog(self) -> DataFrame:
@@ -234,7 +240,7 @@ class MonthlyRun:
             )
             rows = write_table(built, path)
             self.ledger.append(("content_catalog", "", rows, False))
-            self._tables["content_catalog"] = self.spark.read.parquet(path)
+            self._tables["content_catalog"] = self._read_back(path, built)
         return self._tables["content_catalog"]
 
     # -- reports ----------------------------------------------------------

@@ -71,8 +71,10 @@ class BatchMergedTable:
         )
 
     def partials(self) -> DataFrame:
+        """Partial rows of every merged batch."""
+        schema = StructType([*self.partial_schema.fields, StructField(BATCH, LongType(), True)])
         try:
-            return self.spark.read.parquet(self.path).drop(BATCH)
+            return self.spark.read.schema(schema).parquet(self.path).drop(BATCH)
         except AnalysisException:
             return self.spark.createDataFrame([], self.partial_schema)
 
