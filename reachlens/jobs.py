@@ -517,6 +517,9 @@ def _streamed(spark, source_dir, table, make, name, output_dir, max_files_per_tr
     target = make(spark, os.path.join(root, "table"))
     events = stream_table(spark, source_dir, table, max_files_per_trigger)
     stream_into(target, events, os.path.join(root, "checkpoint"))
+    # Every batch is committed once the run stops, so folding them into a
+    # snapshot now keeps later reads to the snapshot plus new batches.
+    target.compact()
     return target.current()
 
 

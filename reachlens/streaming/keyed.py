@@ -40,10 +40,11 @@ def _schema(ddl: str) -> StructType:
 class BatchMergedTable:
     """A keyed table kept as per-batch partial results, reduced on read.
 
-    ``partial`` turns a batch of events into partial rows; ``reduce`` turns
-    partial rows (of any number of batches) into the keyed table.  Applying
-    ``partial`` and then ``reduce`` to one batch gives the same rows as
-    ``reduce`` over partial rows, which is what makes the split irrelevant.
+    ``partial`` turns a batch of events into partial rows; ``combine`` folds
+    partial rows into fewer partial rows of the same shape; ``reduce`` turns
+    partial rows (of any number of batches) into the keyed table.  Because
+    folding is associative, the split of events into batches and the points
+    at which the table is compacted never change the result.
     """
 
     def __init__(
@@ -53,12 +54,14 @@ class BatchMergedTable:
         partial: Callable[[DataFrame], DataFrame],
         reduce: Callable[[DataFrame], DataFrame],
         partial_schema: StructType,
+        combine: Callable[[DataFrame], DataFrame],
     ) -> None:
         self.spark = spark
         self.path = path
         self.partial = partial
         self.reduce = reduce
         self.partial_schema = partial_schema
+        self.combine = combine
 
     def merge(self, events: DataFrame, batch_id: int) -> None:
         """Merge one batch of events; merging the same batch id again replaces it."""
@@ -67,16 +70,68 @@ class BatchMergedTable:
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BATCH)
-            .parquet(self.path)
+            .parquet(self.batches_path)
         )
 
-    def partials(self) -> DataFrame:
-        """Partial rows of every merged batch."""
-        schema = StructType([*self.partial_schema.fields, StructField(BATCH, LongType(), True)])
+    @property
+    def batches_path(self) -> str:
+        return os.path.join(self.path, "batches")
+
+    @property
+    def snapshots_path(self) -> str:
+        return os.path.join(self.path, "snapshots")
+
+    def _read(self, path: str, column: str) -> DataFrame | None:
+        schema = StructType([*self.partial_schema.fields, StructField(column, LongType(), True)])
         try:
-            return self.spark.read.schema(schema).parquet(self.path).drop(BATCH)
+            return self.spark.read.schema(schema).parquet(path)
         except AnalysisException:
+            return None
+
+    def _snapshot(self) -> tuple[DataFrame | None, int]:
+        snaps = self._read(self.snapshots_path, "upto")
+        if snaps is None:
+            return None, -1
+        latest = snaps.agg(F.max("upto")).first()[0]
+        if latest is None:
+            return None, -1
+        return snaps.where(F.col("upto") == latest).drop("upto"), int(latest)
+
+    def partials(self) -> DataFrame:
+        """Partial rows: the latest snapshot plus every batch merged after it."""
+        snapshot, upto = self._snapshot()
+        batches = self._read(self.batches_path, BATCH)
+        parts = [] if snapshot is None else [snapshot]
+        if batches is not None:
+            parts.append(batches.where(F.col(BATCH) > upto).drop(BATCH))
+        if not parts:
             return self.spark.createDataFrame([], self.partial_schema)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def compact(self) -> int:
+        """Fold the snapshot and all merged batches into a new snapshot.
+
+        Reads then cost one pass over the snapshot plus the batches merged
+        since, however many batches came before.  Returns the last batch id
+        the snapshot covers (-1 when nothing was merged yet).
+        """
+        batches = self._read(self.batches_path, BATCH)
+        if batches is None:
+            return self._snapshot()[1]
+        last = batches.agg(F.max(BATCH)).first()[0]
+        if last is None:
+            return self._snapshot()[1]
+        folded = self.combine(self.partials()).withColumn("upto", F.lit(int(last)).cast("long"))
+        (
+            folded.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("upto")
+            .parquet(self.snapshots_path)
+        )
+        return int(last)
 
     def current(self) -> DataFrame:
         """The keyed table as of the last merged batch."""
@@ -115,6 +170,12 @@ def last_click_partial(visits: DataFrame) -> DataFrame:
     )
 
 
+def last_click_combine(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("short_url_id", "uid").agg(
+        F.max("last_at").alias("last_at"), F.sum("visits").cast("bigint").alias("visits")
+    )
+
+
 def last_click_reduce(partials: DataFrame) -> DataFrame:
     latest = partials.groupBy("short_url_id", "uid").agg(
         F.max("last_at").alias("__last"), F.sum("visits").cast("bigint").alias("visits")
@@ -132,7 +193,9 @@ def last_click_reduce(partials: DataFrame) -> DataFrame:
 
 def last_click_table(spark: SparkSession, path: str) -> BatchMergedTable:
     """Latest local-time visit and visit count per (short link, user)."""
-    return BatchMergedTable(spark, path, last_click_partial, last_click_reduce, LAST_CLICK_PARTIAL)
+    return BatchMergedTable(
+        spark, path, last_click_partial, last_click_reduce, LAST_CLICK_PARTIAL, last_click_combine
+    )
 
 
 # ---------------------------------------------------------------- best status
@@ -173,7 +236,9 @@ def best_status_reduce(partials: DataFrame) -> DataFrame:
 
 def best_status_table(spark: SparkSession, path: str) -> BatchMergedTable:
     """Most advanced complete delivery event and event count per message."""
-    return BatchMergedTable(spark, path, best_status_partial, best_status_reduce, BEST_STATUS_PARTIAL)
+    return BatchMergedTable(
+        spark, path, best_status_partial, best_status_reduce, BEST_STATUS_PARTIAL, best_status_reduce
+    )
 
 
 # ---------------------------------------------------------------- content reach
@@ -202,7 +267,13 @@ def reach_table(spark: SparkSession, path: str, registry=None) -> BatchMergedTab
             F.max("last_activity_at").alias("last_activity_at"),
         )
 
-    return BatchMergedTable(spark, path, partial, reduce, REACH_PARTIAL)
+    def combine(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("content_type", "type_id", "user_data_id").agg(
+            F.sum("activities").cast("bigint").alias("activities"),
+            F.max("last_activity_at").alias("last_activity_at"),
+        )
+
+    return BatchMergedTable(spark, path, partial, reduce, REACH_PARTIAL, combine)
 
 
 # ---------------------------------------------------------------- daily link visits
@@ -215,6 +286,10 @@ def daily_visits_partial(visits: DataFrame) -> DataFrame:
     )
 
 
+def daily_visits_combine(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("short_url_id", "local_day", "uid").agg(F.sum("visits").cast("bigint").alias("visits"))
+
+
 def daily_visits_reduce(rows: DataFrame) -> DataFrame:
     real_user = F.when(F.col("uid") != 0, F.col("uid"))
     return rows.groupBy("short_url_id", "local_day").agg(
@@ -226,7 +301,9 @@ def daily_visits_reduce(rows: DataFrame) -> DataFrame:
 def daily_visits_table(spark: SparkSession, path: str) -> BatchMergedTable:
     """Visits and distinct real visitors per (short link, local day); late visits
     update the day they belong to."""
-    return BatchMergedTable(spark, path, daily_visits_partial, daily_visits_reduce, DAILY_PARTIAL)
+    return BatchMergedTable(
+        spark, path, daily_visits_partial, daily_visits_reduce, DAILY_PARTIAL, daily_visits_combine
+    )
 
 
 def table_path(root: str, name: str) -> str:

@@ -185,3 +185,20 @@ def test_report_invariants(spark, scale):
     fact = jobs.engagement_fact(spark, source)
     recipients = jobs.delivery_join(spark, source)
     assert fact.count() == recipients.count()
+
+
+def test_compaction_keeps_the_table(spark, tmp_path):
+    source = data_dir("odd")
+    visits = spark.read.schema(SCHEMAS["url_visits"]).parquet(os.path.join(source, "url_visits.parquet"))
+    clicks = last_click_table(spark, str(tmp_path / "clicks"))
+    batch = F.pmod(F.xxhash64(*visits.columns), F.lit(4))
+    for i in range(3):
+        clicks.merge(visits.where(batch == i), i)
+    assert clicks.compact() == 2
+    clicks.merge(visits.where(batch == 3), 3)
+    clicks.merge(visits.where(batch == 1), 1)
+    assert_same_rows(clicks.current(), source, sql.STREAMING_LAST_CLICK_SQL,
+                     columns=["short_url_id", "uid", "last_visit", "visits"])
+    assert clicks.compact() == 3
+    assert_same_rows(clicks.current(), source, sql.STREAMING_LAST_CLICK_SQL,
+                     columns=["short_url_id", "uid", "last_visit", "visits"])
