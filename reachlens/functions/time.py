@@ -10,6 +10,13 @@ from pyspark.sql import functions as F
 LOCAL_OFFSET_MINUTES = 330
 
 
+def ntz_literal(value) -> Column:
+    """A timestamp-without-time-zone literal built from its text, so that no
+    session or process time zone can shift it."""
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
@@ -22,8 +29,13 @@ def effective_send_time(
 
 
 def time_of_day(ts: Column | str) -> Column:
-    """``HH:mm:ss`` text of a timestamp, fraction dropped."""
-    return F.date_format(_c(ts), "HH:mm:ss")
+    """``HH:mm:ss`` text of a timestamp without time zone, fraction dropped.
+
+    Taken from the timestamp's own text: ``date_format`` would pass it through
+    the session time zone and move wall times that fall in a daylight-saving
+    gap there.
+    """
+    return F.substring(_c(ts).cast("timestamp_ntz").cast("string"), 12, 8)
 
 
 def local_time(ts: Column | str, minutes: int = LOCAL_OFFSET_MINUTES) -> Column:

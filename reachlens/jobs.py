@@ -23,7 +23,7 @@ from reachlens.functions.codes import decode_crm_status, decode_delivery_status,
 from reachlens.functions.ids import transaction_id_list
 from reachlens.functions.numbers import parse_content_id
 from reachlens.functions.text import strip_final_suffix, strip_unicode_space, truncate_text
-from reachlens.functions.time import effective_send_time, local_time, time_of_day
+from reachlens.functions.time import effective_send_time, local_time, ntz_literal, time_of_day
 from reachlens.operators import filters as flt
 from reachlens.period import Period
 from reachlens.plans import PERIOD
@@ -558,7 +558,7 @@ def _two_loads(df: DataFrame, ts: str) -> tuple[DataFrame, DataFrame]:
     if bounds["lo"] is None:
         return df, df.limit(0)
     cut = bounds["lo"] + (bounds["hi"] - bounds["lo"]) / 2
-    first = F.col(ts) < F.lit(cut).cast("timestamp_ntz")
+    first = F.col(ts) < ntz_literal(cut)
     return df.where(first), df.where(~first | F.col(ts).isNull())
 
 

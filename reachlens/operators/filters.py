@@ -12,7 +12,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reachlens.functions.time import effective_send_time
+from reachlens.functions.time import effective_send_time, ntz_literal
 from reachlens.period import Period
 
 # Channels the engagement reports cover.
@@ -38,7 +38,7 @@ TEST_LINK_PATTERNS = ("%_self", "%_ab")
 
 
 def _ts(value) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
+    return ntz_literal(value)
 
 
 def in_range(col: Column | str, start, end) -> Column:

@@ -11,7 +11,7 @@ from reachlens.functions.codes import decode_sending_type
 from reachlens.functions.ids import transaction_id_list
 from reachlens.functions.numbers import parse_content_id
 from reachlens.functions.text import strip_final_suffix, strip_unicode_space
-from reachlens.functions.time import effective_send_time, time_of_day
+from reachlens.functions.time import effective_send_time, ntz_literal, time_of_day
 from reachlens.operators.filters import in_range, send_month_in_window, test_link_filter
 from reachlens.operators.lookups import with_names
 from reachlens.period import Period
@@ -164,7 +164,7 @@ def clean_links(
     (left join: ``shorturl_id`` is null for a key without a short url)."""
     lo = min(p.year_start for p in periods)
     links = test_link_filter(
-        link_dictionary.where(F.col("created_at") >= F.lit(lo).cast("timestamp_ntz"))
+        link_dictionary.where(F.col("created_at") >= ntz_literal(lo))
     ).select(
         "url_key",
         "service_code",
@@ -186,7 +186,7 @@ def campaign_links(
     """Link stage table: every base campaign paired with every complete link whose
     cleaned campaign name equals its UTM source, many to many, repeats kept."""
     ps = as_periods(periods)
-    starts = F.create_map(*[x for p in ps for x in (F.lit(p.label), F.lit(p.year_start).cast("timestamp_ntz"))])
+    starts = F.create_map(*[x for p in ps for x in (F.lit(p.label), ntz_literal(p.year_start))])
     links = clean_links(link_dictionary, short_urls, ps).na.drop(subset=list(LINK_COLUMNS))
     joined = base.join(links, base["campaign_utmsource"] == links["campaign"], "inner")
     return joined.where(F.col("__listed_at") >= starts[F.col(PERIOD)]).select(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reachlens.functions.ids import malformed_request_ids as is_malformed
 from reachlens.functions.numbers import parse_content_id
-from reachlens.functions.time import age_bucket, effective_send_time, month_diff
+from reachlens.functions.time import age_bucket, effective_send_time, month_diff, ntz_literal
 from reachlens.operators.filters import in_range, send_month_in_window
 from reachlens.operators.lookups import dimension
 from reachlens.period import Period
@@ -60,7 +60,7 @@ def unmatched_links(
     out = None
     for p in ps:
         links = clean_links(link_dictionary, short_urls, [p]).where(
-            F.col("__listed_at") >= F.lit(p.year_start).cast("timestamp_ntz")
+            F.col("__listed_at") >= ntz_literal(p.year_start)
         )
         utms = base.where(F.col(PERIOD) == p.label).select(F.col("campaign_utmsource").alias("__utm")).distinct()
         flagged = links.join(utms, links["campaign"] == utms["__utm"], "left")

@@ -33,3 +33,15 @@ def test_matches_sql(spark, scale, name, query):
     source = data_dir(scale)
     df = getattr(jobs, name)(spark, source, PERIOD)
     assert_same_rows(df, source, sql.for_period(query, PERIOD), columns=df.columns)
+
+
+@pytest.mark.parametrize("zone", ["America/Los_Angeles", "Asia/Kolkata"])
+def test_session_time_zone_does_not_matter(spark, zone):
+    source = data_dir("sf0.01")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        df = jobs.engagement_fact(spark, source, PERIOD)
+        assert_same_rows(df, source, sql.for_period(sql.ENGAGEMENT_FACT_SQL, PERIOD), columns=df.columns)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
