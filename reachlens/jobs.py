@@ -613,7 +613,8 @@ def speciality_age_backfill(
 def monthly_reports(spark: SparkSession, source_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """The whole monthly run: stage tables, user dimension, content catalogue and
     the three reports; returns what was written, with row counts."""
-    return monthly_run(spark, source_dir, period).run_all()
+    out = os.path.join(output_root(spark), Sources(spark, source_dir).fingerprint, "monthly")
+    return monthly_run(spark, source_dir, period, out).run_all()
 
 
 def resume_from_stage_tables(spark: SparkSession, source_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
