@@ -629,26 +629,29 @@ def resume_from_stage_tables(spark: SparkSession, source_dir: str, period: str =
 
 def fact_partition_write(spark: SparkSession, source_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """Runs the month before ``period`` and then ``period`` into one store
-    partitioned by period; each run replaces only its own partitions.  Returns
-    rows per saved table and period."""
+    partitioned by period: the fact and the three reports.  Each run replaces
+    only its own partitions.  Returns rows per saved table and period."""
     from reachlens.sources.sinks import write_partitioned
 
     out = os.path.join(output_root(spark), Sources(spark, source_dir).fingerprint, "partitioned")
     p = Period.parse(period)
     previous = Period(p.year - 1, 12) if p.month == 1 else Period(p.year, p.month - 1)
+    reports = ("click_rate_summary", "speciality_age_report", "template_report")
     for month in (previous, p):
         run = monthly_run(spark, source_dir, month, out)
         run.fact()
-        write_partitioned(run.click_rate_summary(), os.path.join(out, "reports", "click_rate_summary"))
-    tables = {
-        "engagement_fact": os.path.join(out, "stages", "engagement_fact"),
-        "click_rate_summary": os.path.join(out, "reports", "click_rate_summary"),
-    }
+        for report in reports:
+            write_partitioned(getattr(run, report)(), os.path.join(out, "reports", report))
+    tables = {"engagement_fact": os.path.join(out, "stages", "engagement_fact")}
+    tables.update({r: os.path.join(out, "reports", r) for r in reports})
     parts = [
         spark.read.parquet(path).groupBy(PERIOD).count().select(F.lit(name).alias("table"), PERIOD, "count")
         for name, path in tables.items()
     ]
-    return parts[0].unionByName(parts[1])
+    out_df = parts[0]
+    for part in parts[1:]:
+        out_df = out_df.unionByName(part)
+    return out_df
 
 
 def report_csv_export(spark: SparkSession, source_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
