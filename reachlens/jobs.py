@@ -437,6 +437,18 @@ def user_engagement_profile(spark: SparkSession, source_dir: str, period: str =
     return _result_job(run, "user_engagement_profile", rep.user_engagement_profile(run.fact()))
 
 
+def late_click_share(spark: SparkSession, source_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """Share of the period's clicks that come more than 30 days after the send, per channel."""
+    run = _saving(spark, source_dir, period)
+    return _result_job(run, "late_click_share", rep.late_click_share(run.fact()))
+
+
+def template_click_rate(spark: SparkSession, source_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """Recipients, clickers and click rate per channel and template of the target month."""
+    run = _saving(spark, source_dir, period)
+    return _result_job(run, "template_click_rate", rep.template_click_rate(run.fact()))
+
+
 def delivery_funnel(spark: SparkSession, source_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """Messages by channel and best delivery status."""
     run = _saving(spark, source_dir, period)

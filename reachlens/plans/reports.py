@@ -199,3 +199,34 @@ def link_performance(links: DataFrame, fact: DataFrame, url_visits: DataFrame) -
         F.coalesce("visits", F.lit(0)).cast("bigint").alias("visits"),
         F.coalesce("visitors", F.lit(0)).cast("bigint").alias("visitors"),
     )
+
+
+# Days after the send date beyond which a click counts as late.
+LATE_CLICK_DAYS = 30
+
+
+def late_click_share(fact: DataFrame, days: int = LATE_CLICK_DAYS) -> DataFrame:
+    """Per campaign channel: clicked fact rows, those whose local click date is
+    more than ``days`` after the send date, those before it, and the late
+    share in percent (two decimals, halves to even).  Any click counts toward
+    the click rate, so this shows how much of it comes long after the send."""
+    clicked = fact.where(F.col("user_clicked") == 1)
+    gap = F.datediff("click_date", "final_date")
+    g = clicked.groupBy(PERIOD, "channel_name").agg(
+        F.count(F.lit(1)).alias("clicked_rows"),
+        F.count(F.when(gap > days, 1)).alias("late_rows"),
+        F.count(F.when(gap < 0, 1)).alias("before_send_rows"),
+    )
+    return g.withColumn("late_share", click_rate_percent("late_rows", "clicked_rows"))
+
+
+def template_click_rate(fact: DataFrame) -> DataFrame:
+    """Per channel and template of the target month's SMS and WhatsApp sends:
+    campaigns, distinct recipients, distinct clickers and their share."""
+    rows = target_month_rows(fact)
+    g = rows.groupBy(PERIOD, "channel_name", "template_name").agg(
+        F.countDistinct("campaign_id").alias("campaigns"),
+        F.countDistinct("uid").alias("recipients"),
+        F.countDistinct(F.when(F.col("user_clicked") == 1, F.col("uid"))).alias("clickers"),
+    )
+    return g.withColumn("click_rate", click_rate_percent("clickers", "recipients"))

@@ -606,3 +606,23 @@ SELECT short_url_id, CAST(visited_at + INTERVAL 330 MINUTE AS DATE) AS local_day
     CAST(count(*) AS BIGINT) AS visits, CAST(count(DISTINCT CASE WHEN uid <> 0 THEN uid END) AS BIGINT) AS visitors
 FROM url_visits GROUP BY 1, 2
 """
+
+LATE_CLICK_SHARE_SQL = _CHAIN + """
+SELECT channel_name, CAST(count(*) AS BIGINT) AS clicked_rows,
+    CAST(count(*) FILTER (WHERE click_date - final_date > 30) AS BIGINT) AS late_rows,
+    CAST(count(*) FILTER (WHERE click_date - final_date < 0) AS BIGINT) AS before_send_rows,
+    round_even(CAST(count(*) FILTER (WHERE click_date - final_date > 30) AS DOUBLE) / count(*) * 100 * 100, 0) / 100
+        AS late_share
+FROM engagement_fact WHERE user_clicked = 1 GROUP BY channel_name
+"""
+
+TEMPLATE_CLICK_RATE_SQL = _CHAIN + """
+SELECT channel_name, template_name, CAST(count(DISTINCT campaign_id) AS BIGINT) AS campaigns,
+    CAST(count(DISTINCT uid) AS BIGINT) AS recipients,
+    CAST(count(DISTINCT CASE WHEN user_clicked = 1 THEN uid END) AS BIGINT) AS clickers,
+    round_even(CAST(count(DISTINCT CASE WHEN user_clicked = 1 THEN uid END) AS DOUBLE)
+        / count(DISTINCT uid) * 100 * 100, 0) / 100 AS click_rate
+FROM engagement_fact
+WHERE final_datetime >= $month_start AND final_datetime < $next_month AND channel_name IN ('sms', 'whatsapp')
+GROUP BY channel_name, template_name
+"""

@@ -54,6 +54,8 @@ CASES = [
     (jobs.user_engagement_profile, sql.USER_ENGAGEMENT_PROFILE_SQL),
     (jobs.link_performance, sql.LINK_PERFORMANCE_SQL),
     (jobs.unmatched_links, sql.UNMATCHED_LINKS_SQL),
+    (jobs.late_click_share, sql.LATE_CLICK_SHARE_SQL),
+    (jobs.template_click_rate, sql.TEMPLATE_CLICK_RATE_SQL),
 ]
 
 
