@@ -22,7 +22,7 @@ def _pull_to_least(links: DataFrame, both_ways: bool) -> DataFrame:
     moved = moved.select(F.col("least").alias("a"), F.col("near").alias("b"))
     if not both_ways:
         moved = moved.union(least.select(F.col("least").alias("a"), F.col("node").alias("b")))
-    return moved.where("a != b").distinct()
+    return moved.where("a != b")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def components(links: DataFrame) -> DataFrame:
     ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a != b").distinct()
     ordered, state = saved(ordered), None
     while True:
-        ordered = saved(_pull_to_least(_pull_to_least(ordered, True), False))
+        ordered = saved(_pull_to_least(_pull_to_least(ordered, True), False).distinct())
         now = ordered.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             break

@@ -188,18 +188,26 @@ def similar_pairs(sets: list[np.ndarray], similar: Similarity) -> list[tuple[int
 
 
 def _compare_cluster(words: int, similar: Similarity):
+    """Task that ties each similar document of a cluster, or of two blocks of it, to the least one that
+    links lead to."""
+
     def run(docs: pd.DataFrame) -> pd.DataFrame:
+        docs = docs.drop_duplicates("doc_id").sort_values("doc_id")
         ids = docs["doc_id"].to_numpy()
-        sets = list(shingle_sets(pa.array(docs["text"], pa.string()), words))
-        links = np.array(similar_pairs(sets, similar), np.int64).reshape(-1, 2)
-        return pd.DataFrame({"a": ids[links[:, 0]], "b": ids[links[:, 1]]})
+        root = np.arange(len(ids))
+        for a, b in similar_pairs(list(shingle_sets(pa.array(docs["text"], pa.string()), words)), similar):
+            low, high = sorted((root[a], root[b]))
+            root[root == high] = low
+        later = root != np.arange(len(ids))
+        return pd.DataFrame({"a": ids[root[later]], "b": ids[later], "whole": bool(docs["blocks"].iloc[0] == 1)})
 
     return run
 
 
-def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """Links a, b between documents whose sets of `words`-grams have a Jaccard similarity of `percent`
-    per cent or more: enough of them to connect all documents that such links connect.
+def linked_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """`node` and `component` for each document that links lead from to one with a smaller doc_id; the
+    component is the least doc_id so reached.  Two documents are linked when their sets of `words`-grams
+    have a Jaccard similarity of `percent` per cent or more.
 
     Words are runs of characters other than white space, with A-Z as a-z.  A text with fewer words is
     one n-gram; texts without words, null texts and null ids are linked with nothing.  Rows that repeat
@@ -216,10 +224,15 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     placed = clusters.join(blocks, "component").select(F.col("node").alias("doc_id"), "component", "blocks", block.alias("block"))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "doc_id", "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+        "doc_id", "component", "blocks", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
     )
     grouped = rows.join(placed, "doc_id").groupBy("component", "low", "high")
-    return grouped.applyInPandas(_compare_cluster(words, similar), "a long, b long")
+    links = saved(grouped.applyInPandas(_compare_cluster(words, similar), "a long, b long, whole boolean"))
+    found = links.where("whole").select(F.col("b").alias("node"), F.col("a").alias("component"))
+    if links.where("not whole").isEmpty():
+        return found
+    # What the pairs of blocks found has yet to be put together.
+    return found.union(components(links.where("not whole")).where("node != component"))
 
 
 def similarity_classes(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -232,7 +245,7 @@ def similarity_classes(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
             yield pa.record_batch([batch.column(0), pa.array(count, pa.int64())], ["doc_id", "n_shingles"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    classes = components(similar_documents(docs, words, percent)).withColumnRenamed("node", "doc_id")
+    classes = linked_documents(docs, words, percent).withColumnRenamed("node", "doc_id")
     counted = rows.mapInArrow(sizes, "doc_id long, n_shingles long")
     return counted.join(classes, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
@@ -241,5 +254,4 @@ def similarity_classes(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
 
 def later_members(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """doc_id of each document that links lead from to one with a smaller doc_id."""
-    classes = components(similar_documents(docs, words, percent))
-    return classes.where("node != component").select(F.col("node").alias("doc_id"))
+    return linked_documents(docs, words, percent).select(F.col("node").alias("doc_id"))

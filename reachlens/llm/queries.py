@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reachlens.llm import bpe, decontamination, exact_dedup, jaccard_join, language_id, suffix_dedup, toxicity
+from reachlens.llm import bpe, decontamination, exact_dedup, jaccard_join, language_id, line_dedup, secret_scan, suffix_dedup, toxicity
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -44,3 +44,13 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the long strings that earlier documents hold."""
     return suffix_dedup.without_repeats(_read(spark, folder, "documents")).drop("kept")
+
+
+def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Passwords, keys and random strings in every document."""
+    return secret_scan.secret_report(_read(spark, folder, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat or resemble an earlier line."""
+    return line_dedup.without_repeated_lines(_read(spark, folder, "documents"))
