@@ -2,31 +2,19 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-def ensure_checkpoint_folder(spark: SparkSession) -> None:
-    """Uses the folder in spark.checkpoint.dir.  Only a local session may do without that setting."""
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None:
-            if not context.master.startswith("local[") and context.master != "local":
-                raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
-            folder = tempfile.mkdtemp(prefix="reachlens-checkpoints-")
-        context.setCheckpointDir(folder)
+from reachlens.storage import checkpoint_folder
 
 
 def saved(frame: DataFrame) -> DataFrame:
     """The same rows, computed now and read from shared storage from now on."""
-    ensure_checkpoint_folder(frame.sparkSession)
+    checkpoint_folder(frame.sparkSession)
     return frame.checkpoint()
 
 
 def stage_folder(spark: SparkSession) -> str:
     """A new path on shared storage for the tables of one run."""
-    ensure_checkpoint_folder(spark)
-    return f"{spark.sparkContext.getCheckpointDir()}/{uuid.uuid4().hex}"
+    return f"{checkpoint_folder(spark)}/{uuid.uuid4().hex}"
