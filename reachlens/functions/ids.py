@@ -20,21 +20,42 @@ def _without_newlines(col: Column | str) -> Column:
     return F.regexp_replace(_c(col), "\n", "")
 
 
+# Follows the field's text in a list of two, to tell whether the text is one JSON value.
+_LAST = "\\u0001end"
+
+
+def _whole_json(text: Column) -> Column:
+    """The text as JSON; null unless the whole of it is a single value (the
+    parser alone would stop after the first value and ignore the rest)."""
+    pair = F.try_variant_get(
+        F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_LAST}"]'))), "$", "array<variant>"
+    )
+    return F.when((F.size(pair) == 2) & (F.try_variant_get(F.get(pair, F.lit(1)), "$", "string") == "\x01end"), F.get(pair, F.lit(0)))
+
+
+def _id_text(value: Column) -> Column:
+    """An id as text; numbers in scientific notation as their digits."""
+    digits = F.try_variant_get(value, "$", "decimal(38,0)").cast("string")
+    return F.when(F.schema_of_variant(value) == "DOUBLE", F.coalesce(digits, F.variant_get(value, "$", "string"))).otherwise(
+        F.variant_get(value, "$", "string")
+    )
+
+
 def transaction_id_list(col: Column | str = "final_request_id") -> Column:
     """``array<string>`` of the transaction ids in a request-id field."""
     text = _without_newlines(col)
-    doc = F.try_parse_json(text)
+    doc = _whole_json(text)
     items = F.try_variant_get(doc, "$", "array<variant>")
     return (
         F.when(text.isNull() | (text == ""), F.array().cast("array<string>"))
         .when(doc.isNull(), F.array(text))
-        .when(items.isNotNull(), F.transform(items, lambda v: F.variant_get(v, "$", "string")))
+        .when(items.isNotNull(), F.transform(items, _id_text))
         .when(F.is_variant_null(doc), F.array().cast("array<string>"))
-        .otherwise(F.array(F.variant_get(doc, "$", "string")))
+        .otherwise(F.array(_id_text(doc)))
     )
 
 
 def malformed_request_ids(col: Column | str = "final_request_id") -> Column:
     """True when a non-null field is empty or not valid JSON once newlines are removed."""
     text = _without_newlines(col)
-    return text.isNotNull() & F.try_parse_json(text).isNull()
+    return text.isNotNull() & _whole_json(text).isNull()

@@ -4,17 +4,16 @@ tables (``<name>.parquet``) and returns a DataFrame.
 Jobs that build stage tables save them under an output folder: the
 ``output_dir`` argument when given, else a folder inside the session's
 checkpoint directory (``spark.checkpoint.dir``), which on a cluster is
-shared storage.  A session without one gets a fresh local folder, which only
-suits local sessions and tests.
+shared storage.
 
-Jobs of the monthly run report on ``period`` (``YYYY-MM``), by default
-:data:`DEFAULT_PERIOD`.
+Jobs of the monthly run report on ``period`` (``YYYY-MM``, or ``"last month"``
+for the calendar month before today), by default :data:`DEFAULT_PERIOD`.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,8 +33,9 @@ from reachlens.plans import messages as msg
 from reachlens.plans import quality as qa
 from reachlens.plans import reports as rep
 from reachlens.plans import users as usr
-from reachlens.plans.monthly import MonthlyRun
+from reachlens.plans.monthly import MonthlyRun, latest_stage
 from reachlens.sources.tables import Sources
+from reachlens.storage import checkpoint_folder
 
 # Reporting month used when a job is run without one.
 DEFAULT_PERIOD = "2025-06"
@@ -44,24 +44,8 @@ DEFAULT_YEAR = 2025
 
 
 def output_root(spark: SparkSession) -> str:
-    """Folder for saved tables: inside the session's checkpoint directory.
-
-    The checkpoint directory is read from the session; only when the session
-    has none is a local one created and set.
-    """
-    current = None
-    try:
-        current = spark.sparkContext.getCheckpointDir()
-        if current is None:
-            configured = spark.conf.get("spark.checkpoint.dir", None)
-            if configured:
-                spark.sparkContext.setCheckpointDir(configured)
-            else:
-                spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="reachlens-"))
-            current = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        current = spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="reachlens-")
-    return os.path.join(current, "reachlens")
+    """Folder for saved tables: inside the session's checkpoint directory."""
+    return os.path.join(checkpoint_folder(spark), "reachlens")
 
 
 def monthly_run(
@@ -77,9 +61,9 @@ def monthly_run(
     return MonthlyRun(sources, period, out, **options)
 
 
-def _saving(spark, source_dir, period, *stages, **options) -> MonthlyRun:
-    """A run that saves only ``stages``; everything upstream stays lazy."""
-    return monthly_run(spark, source_dir, period, save=stages, **options)
+def _saving(spark, source_dir, period, *stages, output_dir=None) -> MonthlyRun:
+    """A run that keeps only ``stages`` as stage tables."""
+    return monthly_run(spark, source_dir, period, output_dir, save=stages)
 
 
 def _drop_period(df: DataFrame) -> DataFrame:
@@ -89,19 +73,15 @@ def _drop_period(df: DataFrame) -> DataFrame:
 def _stage_job(spark, source_dir, period, stage: str, method: str) -> DataFrame:
     """Build and save one stage table of the period and return it."""
     run = _saving(spark, source_dir, period, stage)
-    table = getattr(run, method)()
-    run.release()
-    return _drop_period(table)
+    return _drop_period(getattr(run, method)())
 
 
 def _stage_job_on(run: MonthlyRun, stage: str, build) -> DataFrame:
-    table = run._stage(stage, build)
-    run.release()
-    return _drop_period(table)
+    return _drop_period(run._stage(stage, build))
 
 
 def _result_job(run: MonthlyRun, name: str, df: DataFrame) -> DataFrame:
-    """Save a job's result, release the run's cached stages, return the saved result."""
+    """Save a job's result and return the saved rows."""
     return _drop_period(run.deliver(name, df))
 
 
@@ -383,25 +363,31 @@ def engagement_fact(spark: SparkSession, source_dir: str, period: str = DEFAULT_
 
 
 # ---------------------------------------------------------------- reports
-def click_rate_summary(spark: SparkSession, source_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+def click_rate_summary(
+    spark: SparkSession, source_dir: str, period: str = DEFAULT_PERIOD, output_dir: str | None = None
+) -> DataFrame:
     """Click rate by campaign, speciality, service, content and user type; written as a report."""
-    run = _saving(spark, source_dir, period)
+    run = _saving(spark, source_dir, period, output_dir=output_dir)
     saved = run.deliver("click_rate_summary", run.click_rate_summary())
     run.write_report("click_rate_summary", saved)
     return _drop_period(saved).orderBy(F.col("click_rate").desc(), *rep.CLICK_RATE_KEYS)
 
 
-def speciality_age_report(spark: SparkSession, source_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+def speciality_age_report(
+    spark: SparkSession, source_dir: str, period: str = DEFAULT_PERIOD, output_dir: str | None = None
+) -> DataFrame:
     """Engagement by service, content, speciality and content age; written as a report."""
-    run = _saving(spark, source_dir, period)
+    run = _saving(spark, source_dir, period, output_dir=output_dir)
     saved = run.deliver("speciality_age_report", run.speciality_age_report())
     run.write_report("speciality_age_report", saved)
     return _drop_period(saved).orderBy(*rep.AGE_KEYS)
 
 
-def template_report(spark: SparkSession, source_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+def template_report(
+    spark: SparkSession, source_dir: str, period: str = DEFAULT_PERIOD, output_dir: str | None = None
+) -> DataFrame:
     """Engagement by service, content, channel and template text; written compressed."""
-    run = _saving(spark, source_dir, period)
+    run = _saving(spark, source_dir, period, output_dir=output_dir)
     saved = run.deliver("template_report", run.template_report())
     run.write_report("template_report", saved, compression="gzip")
     return _drop_period(saved).orderBy(*rep.TEMPLATE_KEYS)
@@ -622,10 +608,12 @@ def speciality_age_backfill(
     return saved.select("Date", *rep.AGE_KEYS, *rep.MEASURES)
 
 
-def monthly_reports(spark: SparkSession, source_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+def monthly_reports(
+    spark: SparkSession, source_dir: str, period: str = DEFAULT_PERIOD, output_dir: str | None = None
+) -> DataFrame:
     """The whole monthly run: stage tables, user dimension, content catalogue and
     the three reports; returns what was written, with row counts."""
-    out = os.path.join(output_root(spark), Sources(spark, source_dir).fingerprint, "monthly")
+    out = output_dir or os.path.join(output_root(spark), Sources(spark, source_dir).fingerprint, "monthly")
     return monthly_run(spark, source_dir, period, out).run_all()
 
 
@@ -642,28 +630,21 @@ def resume_from_stage_tables(spark: SparkSession, source_dir: str, period: str =
 def fact_partition_write(spark: SparkSession, source_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """Runs the month before ``period`` and then ``period`` into one store
     partitioned by period: the fact and the three reports.  Each run replaces
-    only its own partitions.  Returns rows per saved table and period."""
-    from reachlens.sources.sinks import write_partitioned
-
+    only its own periods.  Returns rows per saved table and period."""
     out = os.path.join(output_root(spark), Sources(spark, source_dir).fingerprint, "partitioned")
     p = Period.parse(period)
     previous = Period(p.year - 1, 12) if p.month == 1 else Period(p.year, p.month - 1)
-    reports = ("click_rate_summary", "speciality_age_report", "template_report")
+    tables = ("engagement_fact", "click_rate_summary", "speciality_age_report", "template_report")
     for month in (previous, p):
         run = monthly_run(spark, source_dir, month, out)
         run.fact()
-        for report in reports:
-            write_partitioned(getattr(run, report)(), os.path.join(out, "reports", report))
-    tables = {"engagement_fact": os.path.join(out, "stages", "engagement_fact")}
-    tables.update({r: os.path.join(out, "reports", r) for r in reports})
+        for report in tables[1:]:
+            run._stage(report, getattr(run, report))
     parts = [
-        spark.read.parquet(path).groupBy(PERIOD).count().select(F.lit(name).alias("table"), PERIOD, "count")
-        for name, path in tables.items()
+        latest_stage(spark, out, name).groupBy(PERIOD).count().select(F.lit(name).alias("table"), PERIOD, "count")
+        for name in tables
     ]
-    out_df = parts[0]
-    for part in parts[1:]:
-        out_df = out_df.unionByName(part)
-    return out_df
+    return reduce(DataFrame.unionByName, parts)
 
 
 def report_csv_export(spark: SparkSession, source_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:

@@ -1,10 +1,8 @@
-"""Approximate distinct counts that are exact for small groups.
+"""Approximate distinct counts from one theta sketch per group.
 
-HyperLogLog++ bounds the relative error of large counts, but small counts
-are what readers compare by eye.  Groups whose estimate is small are counted
-again exactly: only their rows are re-read, and a group of at most a few
-hundred distinct values stays cheap however many rows it has, because the
-exact count de-duplicates (key, value) pairs map-side first.
+A sketch holds up to its nominal number of values exactly, so small counts,
+which readers compare by eye, are exact; larger ones have a relative standard
+error of about one over the square root of that number.
 """
 
 from __future__ import annotations
@@ -14,24 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the sketch: a 5% error bound is five
-# standard deviations away.
-SKETCH_RSD = 0.01
-# Groups estimated at or below this are recounted exactly.  With a 1% error
-# a true count of 100 is never estimated above this.
-EXACT_BELOW = 200
-
-
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    renamed = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        term = left[k].eqNullSafe(renamed[f"__r_{k}"])
-        cond = term if cond is None else cond & term
-    joined = left.join(renamed, cond, how)
-    if how in ("left_semi", "left_anti"):
-        return joined
-    return joined.drop(*[f"__r_{k}" for k in keys])
+# Nominal number of values of a sketch, as a power of two: exact up to 4,096
+# distinct values, and a standard error of 1.6 % beyond.
+SKETCH_SIZE_LOG2 = 12
 
 
 def approx_distinct_counts(
@@ -41,29 +24,11 @@ def approx_distinct_counts(
     exact: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Per key group: approximate distinct counts of ``counts`` (name -> value
-    column; nulls are not counted) and the exact aggregates ``exact``.
-
-    Each approximate count is replaced by the exact distinct count for groups
-    whose estimate is at most :data:`EXACT_BELOW`.
-    """
-    exact = exact or {}
-    keys = list(keys)
-    rows = df.select(*keys, *[c.alias(f"__v_{n}") for n, c in counts.items()])
-    sketch = df.groupBy(*keys).agg(
-        *[F.approx_count_distinct(c, SKETCH_RSD).alias(f"__a_{n}") for n, c in counts.items()],
-        *[agg.alias(n) for n, agg in exact.items()],
-    )
-    out = sketch
-    for name in counts:
-        small = sketch.where(F.col(f"__a_{name}") <= EXACT_BELOW).select(*keys)
-        recount = (
-            _null_safe_join(rows, small, keys, "left_semi")
-            .groupBy(*keys)
-            .agg(F.countDistinct(f"__v_{name}").alias(f"__e_{name}"))
-        )
-        out = _null_safe_join(out, recount, keys, "left")
-    return out.select(
-        *keys,
-        *[F.coalesce(F.col(f"__e_{n}"), F.col(f"__a_{n}")).cast("bigint").alias(n) for n in counts],
-        *exact,
+    column; nulls are not counted) and the exact aggregates ``exact``."""
+    return df.groupBy(*keys).agg(
+        *[
+            F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(column, SKETCH_SIZE_LOG2)), F.lit(0)).cast("bigint").alias(name)
+            for name, column in counts.items()
+        ],
+        *[aggregate.alias(name) for name, aggregate in (exact or {}).items()],
     )

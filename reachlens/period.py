@@ -28,11 +28,19 @@ class Period:
     def parse(cls, text: str | Period) -> Period:
         if isinstance(text, Period):
             return text
+        if text == "last month":
+            return cls.before(dt.date.today())
         match = _MONTH.match(text.strip())
         if not match:
             raise ValueError(f"expected a month as YYYY-MM, got {text!r}")
         return cls(int(match.group(1)), int(match.group(2)))
 
+    @classmethod
+    def before(cls, day: dt.date) -> Period:
+        """The calendar month before the one that ``day`` is in."""
+        last = day.replace(day=1) - dt.timedelta(days=1)
+        return cls(last.year, last.month)
+
     @classmethod
     def months_of(cls, year: int) -> list[Period]:
         return [cls(year, m) for m in range(1, 13)]

@@ -21,9 +21,9 @@ def last_click(url_visits: DataFrame, links: DataFrame) -> DataFrame:
     Not tagged by period: a user's last visit of a link is the same whatever
     the reporting month, so a backfill computes it once for all months.
     """
-    latest = link_visits(url_visits, links).groupBy("short_url_id", "uid").agg(
-        F.max("visited_at").alias("__last")
-    )
+    # Reduced to one row per link and user before links meet: one link may hold a large part of all visits.
+    by_user = url_visits.groupBy("short_url_id", "uid").agg(F.max("visited_at").alias("__last"))
+    latest = link_visits(by_user, links)
     shifted = local_time("__last")
     return latest.select(
         "short_url_id",

@@ -14,13 +14,13 @@ LOG_COLUMNS = ("campaign_id", "transaction_id", "id", "created_at", "temp_id", "
 
 
 def keyed_scan(table: DataFrame, keys: DataFrame, key: str, table_key: str | None = None) -> DataFrame:
-    """Rows of ``table`` whose key is in the distinct key set ``keys[key]``.
+    """Rows of ``table`` whose key is in the key set ``keys[key]``.
 
     A semi join, never an ``IN`` list built on the driver: the key set can be
     as large as the table.  Null keys never match.
     """
     tk = table_key or key
-    wanted = keys.select(F.col(key).alias("__key")).where(F.col("__key").isNotNull()).distinct()
+    wanted = keys.select(F.col(key).alias("__key")).where(F.col("__key").isNotNull())
     return table.join(wanted, table[tk] == wanted["__key"], "left_semi")
 
 

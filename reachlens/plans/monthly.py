@@ -2,10 +2,16 @@
 
 A :class:`MonthlyRun` builds each stage table once, saves it partitioned by
 period and reads it back, so later stages start from saved data and a lost
-executor never recomputes the whole chain.  With ``resume=True`` a stage
-already saved for every period of the run is reused instead of rebuilt, which
+executor never recomputes the whole chain.  With ``resume=True`` a stage that
+the stopped run already saved is reused instead of rebuilt, which
 restarts a stopped run after its last saved stage.
 
+Every run writes into folders of its own (``stages/<stage>/run=<id>``), so a
+result returned earlier stays readable.  A log in the output folder tells which
+run last wrote each stage and period: :func:`latest_stage` reads those, and a
+resumed run continues the latest run of its periods, reusing only tables that
+this one run built from each other.
+
 A run may cover several periods at once (a backfill): each campaign is
 tagged with every period whose window holds it and all joins, groupings and
 rankings carry the tag.  With ``reports_only=True`` only the rows the
@@ -19,9 +25,9 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Callable, Iterable
+from datetime import UTC, datetime
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -37,13 +43,33 @@ from reachlens.plans import reports as rep
 from reachlens.plans import users as usr
 from reachlens.sources.sinks import (
     MISSING_TEXT,
-    report_name,
     write_csv_report,
     write_partitioned,
     write_table,
 )
 from reachlens.sources.tables import Sources
 
+# ``first`` is the run that a resumed run continues, else the run itself.
+LOG_SCHEMA = "stage string, run string, first string, periods array<string>, reports_only boolean, rows bigint"
+# Stages that more than one later stage reads: saved even by runs that keep no stage tables.
+SHARED = ("campaign_base", "campaign_links", "messages_raw")
+
+
+def run_log(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """Which run saved which stage for which periods; None before the first run."""
+    try:
+        return spark.read.schema(LOG_SCHEMA).parquet(os.path.join(out_dir, "log"))
+    except AnalysisException:
+        return None
+
+
+def latest_stage(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """A stage table with the rows that the latest run of each period saved."""
+    saved = run_log(spark, out_dir).where(~F.col("reports_only") & (F.col("stage") == name))
+    latest = saved.select("run", F.explode("periods").alias(PERIOD)).groupBy(PERIOD).agg(F.max("run").alias("run"))
+    return spark.read.parquet(os.path.join(out_dir, "stages", name)).join(latest, ["run", PERIOD], "left_semi").drop("run")
+
+
 def report_order(report: str) -> list | None:
     """Row order of a written report: by rate for the click-rate summary, by
     key for the grouped reports."""
@@ -85,26 +111,38 @@ class MonthlyRun:
         self.reports_only = reports_only
         self.registry = registry
         self.save = None if save is None else set(save)
-        self.run_id = uuid.uuid4().hex[:12]
+        self.run_id = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:6]}"
+        self.first_run = self.run_id
+        self._reusable: dict[str, str] = {}  # stage -> the run that saved it
         self.ledger: list[tuple[str, str, int, bool]] = []
         self._tables: dict[str, DataFrame] = {}
+        if resume:
+            self._continue_latest()
 
     # -- storage ----------------------------------------------------------
+    def _own(self, *parts: str) -> str:
+        """A path in the output folder that belongs to this run."""
+        return os.path.join(self.out_dir, *parts, f"run={self.run_id}")
+
     def stage_path(self, name: str) -> str:
-        kind = "reporting" if self.reports_only else "stages"
-        return os.path.join(self.out_dir, kind, name)
-
-    def _saved(self, name: str) -> DataFrame | None:
-        try:
-            df = self.spark.read.parquet(self.stage_path(name))
-        except AnalysisException:
-            return None
-        if PERIOD not in df.columns:
-            return None
-        present = {r[0] for r in df.select(PERIOD).distinct().collect()}
-        if not set(self.labels) <= present:
-            return None
-        return df
+        kept = self.save is None or name in self.save
+        return self._own(("reporting" if self.reports_only else "stages") if kept else "working", name)
+
+    def _continue_latest(self) -> None:
+        log = run_log(self.spark, self.out_dir)
+        if log is None:
+            return
+        same = (F.array_sort("periods") == F.lit(sorted(self.labels))) & (F.col("reports_only") == self.reports_only)
+        latest = log.where(same).agg(F.max(F.struct("run", "first")).alias("last")).first()["last"]
+        if latest is not None:
+            self.first_run = latest["first"]
+            stages = log.where((F.col("first") == self.first_run) & (F.col("rows") > 0))  # an empty one has no files
+            stages = stages.groupBy("stage").agg(F.max("run").alias("run"))
+            self._reusable = {r.stage: r.run for r in stages.collect()}
+
+    def _log(self, name: str, rows: int) -> None:
+        row = [(name, self.run_id, self.first_run, self.labels, self.reports_only, rows)]
+        self.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(os.path.join(self.out_dir, "log"))
 
     def _read_back(self, path: str, written: DataFrame) -> DataFrame:
         """A saved table read with the schema and column order it was written
@@ -114,42 +152,33 @@ class MonthlyRun:
     def _stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         if name in self._tables:
             return self._tables[name]
-        if self.save is not None and name not in self.save:
-            # Several later stages read this one: keep it once per executor
-            # (spilling to disk) instead of recomputing it for each reader.
-            table = build().persist(StorageLevel.MEMORY_AND_DISK)
-            self._tables[name] = table
-            return table
-        saved = self._saved(name) if self.resume else None
-        if saved is None:
+        kept = self.save is None or name in self.save
+        if not kept and name not in SHARED:
+            # Read by one later stage: part of its plan, so its filters and columns reach the sources.
+            table = build()
+        elif name in self._reusable:
+            table = self.spark.read.parquet(self.stage_path(name).replace(self.run_id, self._reusable[name]))
+            self.ledger.append((name, ",".join(self.labels), -1, True))
+        else:
             built = build()
             rows = write_partitioned(built, self.stage_path(name))
             self.ledger.append((name, ",".join(self.labels), rows, False))
-            saved = self._read_back(self.stage_path(name), built)
-        else:
-            self.ledger.append((name, ",".join(self.labels), -1, True))
-        table = saved.where(F.col(PERIOD).isin(self.labels))
+            if kept:
+                self._log(name, rows)
+            table = self._read_back(self.stage_path(name), built)
         self._tables[name] = table
         return table
 
-    def release(self) -> None:
-        """Drop the cached copies of stages that were not saved."""
-        for name, table in self._tables.items():
-            if self.save is not None and name not in self.save and table.storageLevel.useMemory | table.storageLevel.useDisk:
-                table.unpersist()
-
     def deliver(self, name: str, df: DataFrame) -> DataFrame:
-        """Save a job's result partitioned by period, release cached stages and
-        return the saved result of this run's periods.
+        """Save a job's result partitioned by period and return the saved result.
 
         Results go to a folder of their own per run, so a later run of the same
         job never replaces files an earlier result is still read from.
         """
-        path = os.path.join(self.out_dir, "results", name, f"run={self.run_id}")
+        path = self._own("results", name)
         rows = write_partitioned(df, path)
         self.ledger.append((name, ",".join(self.labels), rows, False))
-        self.release()
-        return self._read_back(path, df).where(F.col(PERIOD).isin(self.labels))
+        return self._read_back(path, df)
 
     # -- stage tables -----------------------------------------------------
     def base(self) -> DataFrame:
@@ -224,7 +253,7 @@ class MonthlyRun:
     def users(self) -> DataFrame:
         if "users" not in self._tables:
             s = self.sources
-            path = os.path.join(self.out_dir, "users")
+            path = self._own("users")
             built = usr.user_dimension(s["physicians"], s["code_lookups"])
             rows = write_table(built, path)
             self.ledger.append(("users", "", rows, False))
@@ -234,7 +263,7 @@ class MonthlyRun:
     def catalog(self) -> DataFrame:
         if "content_catalog" not in self._tables:
             s = self.sources
-            path = os.path.join(self.out_dir, "content_catalog")
+            path = self._own("content_catalog")
             built = cnt.content_catalog(
                 s["content_items"], s["code_lookups"], s["content_tags"], s["user_activities"], self.registry
             )
@@ -251,34 +280,19 @@ class MonthlyRun:
         return rep.speciality_age_report(self.fact(), self.profile(), self.publication())
 
     def template_report(self) -> DataFrame:
-        return rep.template_report(self.fact(), self.profile(), self.publication())
-
-    def report_dir(self, report: str, label: str) -> str:
-        return os.path.join(self.out_dir, "reports", label, report_name(report, label))
+        return rep.template_report(self.fact(), self.publication())
 
     def write_report(self, report: str, df: DataFrame, compression: str | None = None) -> list[str]:
-        """Write the report of each period under its own month-derived name.
-
-        A single period is written as one named CSV directory; several periods
-        are written in one job, partitioned by period, one file per month.
-        """
-        if len(self.labels) == 1:
-            label = self.labels[0]
-            path = self.report_dir(report, label)
-            part = df.where(F.col(PERIOD) == label).drop(PERIOD)
-            write_csv_report(part, path, compression=compression, order_by=report_order(report))
-            self.ledger.append((report, label, -1, False))
-            return [path]
-        path = os.path.join(self.out_dir, "reports", report)
+        """Write the report as CSV; returns the folder of each period."""
+        path = self._own("reports", report)
         write_csv_report(df, path, compression=compression, order_by=report_order(report), partition_by=PERIOD)
         self.ledger.append((report, ",".join(self.labels), -1, False))
         return [os.path.join(path, f"{PERIOD}={label}") for label in self.labels]
 
     def write_catalog_report(self, compression: str | None = None) -> str:
-        label = self.labels[-1]
-        path = os.path.join(self.out_dir, "reports", label, report_name("content_catalog", label))
+        path = self._own("reports", "content_catalog")
         write_csv_report(self.catalog(), path, compression=compression, null_text=MISSING_TEXT)
-        self.ledger.append(("content_catalog_report", label, -1, False))
+        self.ledger.append(("content_catalog_report", self.labels[-1], -1, False))
         return path
 
     def run_all(self, compression: str | None = "gzip") -> DataFrame:

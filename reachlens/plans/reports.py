@@ -65,9 +65,9 @@ def click_rate_summary(fact: DataFrame, profile: DataFrame, segment: str = "Spec
     return _click_rate(rows, segment)
 
 
-def content_rows(fact: DataFrame, profile: DataFrame, publication: DataFrame) -> DataFrame:
+def content_rows(fact: DataFrame, publication: DataFrame) -> DataFrame:
     """Target-month fact rows of in-scope services and dated content, with the
-    content's age at send and the recipient's speciality (null when unknown)."""
+    content's age at send."""
     rows = target_month_rows(fact).where(
         F.col("service_name").isin(list(CONTENT_SERVICES)) & (F.col("campaign_content_id") != 0)
     ).select(
@@ -85,10 +85,7 @@ def content_rows(fact: DataFrame, profile: DataFrame, publication: DataFrame) ->
         rows["campaign_content_id"] == publication["__content_id"]
     )
     dated = rows.join(publication, cond, "inner").drop("__service", "__content_id")
-    aged = dated.withColumn(
-        "month_diff", age_bucket(month_diff("final_datetime", "publication_date"))
-    )
-    return with_profile(aged, profile, ("Speciality",))
+    return dated.withColumn("month_diff", age_bucket(month_diff("final_datetime", "publication_date")))
 
 
 def _measures(rows: DataFrame, keys) -> DataFrame:
@@ -108,14 +105,14 @@ def report_date():
 def speciality_age_report(fact: DataFrame, profile: DataFrame, publication: DataFrame) -> DataFrame:
     """Engagement with in-scope content by service, content, speciality and
     content age bucket at send time; recipients without a speciality drop out."""
-    rows = content_rows(fact, profile, publication).where(F.col("Speciality").isNotNull())
+    rows = with_profile(content_rows(fact, publication), profile, ("Speciality",)).where(F.col("Speciality").isNotNull())
     return _measures(rows, AGE_KEYS).withColumn("Date", report_date())
 
 
-def template_report(fact: DataFrame, profile: DataFrame, publication: DataFrame) -> DataFrame:
+def template_report(fact: DataFrame, publication: DataFrame) -> DataFrame:
     """Same rows as the speciality report before its speciality condition, by
     service, content, channel and exact template text (null is its own group)."""
-    rows = content_rows(fact, profile, publication)
+    rows = content_rows(fact, publication)
     return _measures(rows, TEMPLATE_KEYS).withColumn("Date", report_date())
 
 

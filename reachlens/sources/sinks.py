@@ -1,10 +1,9 @@
 """Writing stage tables and reports.
 
-Stage tables are Parquet directories partitioned by ``period``.  Writes use
-dynamic partition overwrite, so running a month replaces that month's
-partition and leaves every other month untouched; reading a stage table back
-cuts the lineage, so a lost executor recomputes from the saved table, not
-from the raw sources.
+Stage tables are Parquet directories partitioned by ``period``.  Every write
+goes to a new folder, so files that an earlier result is read from stay;
+reading a stage table back cuts the lineage, so a lost executor recomputes from
+the saved table, not from the raw sources.
 """
 
 from __future__ import annotations
@@ -28,31 +27,19 @@ MISSING_TEXT = "not found"
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: str = "period") -> int:
-    """Write ``df`` under ``path`` partitioned by ``partition_by``, replacing
-    only the partitions present in ``df``; return the rows written."""
+    """Write ``df`` into the new folder ``path`` partitioned by ``partition_by``; return the rows written."""
     obs = Observation()
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    (
-        observed.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_by)
-        .parquet(path)
-    )
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.partitionBy(partition_by).parquet(path)
     return int(obs.get["rows"])
 
 
 def write_table(df: DataFrame, path: str) -> int:
-    """Write ``df`` as a Parquet table at ``path`` (replacing it); return the rows written."""
+    """Write ``df`` as a Parquet table into the new folder ``path``; return the rows written."""
     obs = Observation()
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(path)
     return int(obs.get["rows"])
 
 
-def report_name(report: str, label: str) -> str:
-    """Report file name: the report's name and its month label."""
-    return f"{report}_{label}"
-
-
 def write_csv_report(
     df: DataFrame,
     path: str,
@@ -61,25 +48,21 @@ def write_csv_report(
     order_by: list | None = None,
     partition_by: str | None = None,
 ) -> None:
-    """Write a headed CSV report into the directory ``path``.
+    """Write a headed CSV report into the new folder ``path``.
 
-    The report is coalesced to one file so a reader gets one document; reports
-    are aggregates whose size is bounded by their keys, not by the input.
-    ``null_text`` replaces nulls in text columns (strings only).  With
-    ``partition_by``, one file is written per value of that column instead
-    (rows are range-partitioned by it and sorted within each file).
+    Rows are range-partitioned in the report's order, so the files, read by
+    name, are in order; a small report is one file.  ``null_text`` replaces
+    nulls in columns of any type.  With ``partition_by``, the rows of each value
+    of that column get a folder of their own.
     """
-    out = df
+    writer_df = df
     if null_text is not None:
-        string_cols = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
-        out = out.na.fill(null_text, subset=string_cols)
-    if partition_by:
-        writer_df = out.repartitionByRange(partition_by).sortWithinPartitions(partition_by, *(order_by or []))
-    elif order_by:
-        writer_df = out.orderBy(*order_by).coalesce(1)
-    else:
-        writer_df = out.coalesce(1)
-    writer = writer_df.write.mode("overwrite").options(**CSV_OPTIONS)
+        shown = [F.coalesce(F.col(c).cast("string"), F.lit(null_text)).alias(c) for c in df.columns if c != partition_by]
+        writer_df = df.select(*shown, *([partition_by] if partition_by else []))
+    order = [*([partition_by] if partition_by else []), *(order_by or [])]
+    if order:
+        writer_df = writer_df.repartitionByRange(*order).sortWithinPartitions(*order)
+    writer = writer_df.write.options(**CSV_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(partition_by)
     if compression:

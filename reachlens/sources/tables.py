@@ -26,15 +26,13 @@ def stream_table(
     """A source table read as a stream of arriving Parquet files.
 
     ``<root>/<name>.parquet`` may be a directory that files arrive in, or a
-    single file among other tables' files (then only that file is picked).
+    single file; written as a pattern, Spark's file system finds either, for
+    plain paths and URIs alike.
     """
-    path = os.path.join(root, f"{name}.parquet")
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isdir(path) or "://" in path and not path.startswith("file:"):
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    return reader.parquet(f"{root}/{{{name}.parquet}}")
 
 
 class Sources(Mapping):

@@ -72,6 +72,19 @@ class BatchMergedTable:
             .partitionBy(BATCH)
             .parquet(self.batches_path)
         )
+        upto = self._snapshot()[1]
+        if batch_id <= upto:  # the snapshot holds the batch as it was before: fold all of them anew
+            batches = self._read(self.batches_path, BATCH).where(F.col(BATCH) <= upto)
+            self._save_snapshot(batches.drop(BATCH), upto)
+
+    def _save_snapshot(self, partials: DataFrame, upto: int) -> None:
+        (
+            self.combine(partials).withColumn("upto", F.lit(upto).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("upto")
+            .parquet(self.snapshots_path)
+        )
 
     @property
     def batches_path(self) -> str:
@@ -124,13 +137,8 @@ class BatchMergedTable:
         last = batches.agg(F.max(BATCH)).first()[0]
         if last is None:
             return self._snapshot()[1]
-        folded = self.combine(self.partials()).withColumn("upto", F.lit(int(last)).cast("long"))
-        (
-            folded.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("upto")
-            .parquet(self.snapshots_path)
-        )
+        if last > self._snapshot()[1]:
+            self._save_snapshot(self.partials(), int(last))
         return int(last)
 
     def current(self) -> DataFrame:

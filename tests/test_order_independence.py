@@ -31,5 +31,3 @@ def test_stage_tables_and_reports_ignore_row_order(spark, out_dir, parts, seed):
     for name in ["click_rate_summary", "speciality_age_report", "template_report"]:
         a, b = getattr(plain, name)(), getattr(mixed, name)()
         assert sorted(rows_of(a, a.columns), key=str) == sorted(rows_of(b, b.columns), key=str), name
-    plain.release()
-    mixed.release()

@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from reachlens.plans import content as cnt
+from reachlens.plans import monthly
 from reachlens.plans.monthly import MonthlyRun
 from reachlens.sources import Sources
 from tests.conftest import data_dir
@@ -20,7 +21,8 @@ def _plan(df) -> str:
 
 
 @pytest.fixture()
-def run(spark, out_dir):
+def run(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(monthly, "SHARED", ())  # nothing is saved in between: one plan shows the whole chain
     return MonthlyRun(Sources(spark, data_dir("sf0.01")), "2025-06", out_dir, save=())
 
 
@@ -29,14 +31,12 @@ def test_reports_plan_without_udfs_or_pair_joins(run, report):
     plan = _plan(getattr(run, report)())
     for op in FORBIDDEN:
         assert op not in plan, op
-    run.release()
 
 
 def test_campaign_window_reaches_the_scan(run):
     plan = _plan(run.base())
     scan = next(line for line in plan.splitlines() if "FileScan" in line and "campaigns.parquet" in line)
     assert "GreaterThanOrEqual(final_datetime" in scan and "LessThan(final_datetime" in scan
-    run.release()
 
 
 def test_catalogue_scans_activities_once_and_prunes_columns(spark):
@@ -54,4 +54,3 @@ def test_visit_scan_reads_only_needed_columns(run):
     plan = _plan(run.clicks())
     scan = next(line for line in plan.splitlines() if "FileScan" in line and "url_visits.parquet" in line)
     assert "struct<short_url_id:bigint,uid:bigint,visited_at:timestamp_ntz>" in scan
-    run.release()
