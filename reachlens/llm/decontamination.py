@@ -19,6 +19,8 @@ from reachlens.llm.textbytes import row_blocks, shingles, utf8, word_hashes
 
 #: Words of a seed.  Items with fewer words are too short to tell a copy from chance and match nothing.
 SEED_WORDS = 4
+#: Seeds occur in this many items at most, or in as many as the item's middle n-gram, if that is more.
+RARE_ITEMS = 10
 #: A copy: the alignment's score is at least this share of what the item scores with itself.
 MIN_SCORE = 0.6
 MATCH, MISMATCH, GAP = 1.0, -1.0, -1.0
@@ -122,11 +124,11 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
     passages = saved(passages)
     found = passages.select("doc_id", "start", F.explode("grams").alias("gram"))
-    counts = found.groupBy("gram").agg(F.count("*").alias("passages"))
+    counts = item_grams.groupBy("gram").agg(F.count("*").alias("items"))
     counted = item_grams.join(counts, "gram")
-    middle = counted.groupBy("item_id").agg(F.median("passages").alias("middle"))
-    seeds = counted.join(middle, "item_id").where("passages <= middle").select("item_id", "gram")
-    pairs = found.join(seeds, "gram").select("doc_id", "start", "item_id").distinct()
+    middle = counted.groupBy("item_id").agg(F.median("items").alias("middle"))
+    seeds = counted.join(middle, "item_id").where(F.col("items") <= F.greatest("middle", F.lit(RARE_ITEMS)))
+    pairs = found.join(seeds.select("item_id", "gram"), "gram").select("doc_id", "start", "item_id").distinct()
     pairs = pairs.join(passages.drop("grams"), ["doc_id", "start"]).join(items.drop("grams"), "item_id")
     scored = pairs.select("doc_id", "item_id", "item_words", "words").mapInArrow(_align, "doc_id long, item_id long, score double")
     return scored.where(F.col("score") >= MIN_SCORE).groupBy("doc_id", "item_id").agg(F.max("score").alias("score"))
