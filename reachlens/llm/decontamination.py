@@ -1,7 +1,7 @@
 """Finds documents that hold a copy of a benchmark item, also an edited or paraphrased one.
 
 Word n-grams of the benchmark, marked in a bit table of fixed size, pick the passages of the corpus
-that may hold an item.  Of each item's n-grams, the half that is rarest in these passages are its seeds;
+that may hold an item.  Of each item's n-grams, those that few other items have are its seeds;
 an item and a passage that share a seed are aligned word by word (Smith-Waterman).
 """
 
