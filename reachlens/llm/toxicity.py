@@ -180,8 +180,10 @@ def suspicious_words(toxic: Words, clean: Words) -> list[int]:
     the next string is sought, so strings that are only parts of them raise no suspicion elsewhere.
     """
     strings, others = word_strings(toxic), word_strings(clean)
-    with_clean = np.bincount(others[2], minlength=1 << 25)
     share = strings.shape[1] / (strings.shape[1] + others.shape[1] + 1)
+    codes, strings[2] = np.unique(strings[2], return_inverse=True)
+    shared = others[2, np.isin(others[2], codes)]
+    with_clean = np.bincount(np.searchsorted(codes, shared), minlength=len(codes))
 
     def surprise(counts: np.ndarray) -> np.ndarray:
         """Log-likelihood ratio of the counts against the share of strings that toxic texts have."""
@@ -190,13 +192,12 @@ def suspicious_words(toxic: Words, clean: Words) -> list[int]:
         clean_part = with_clean * np.log(np.maximum(with_clean, 1) / (both * (1 - share)))
         return np.where(counts > both * (1 + share) / 2, toxic_part + clean_part, 0)
 
-    counts = np.bincount(strings[2], minlength=1 << 25)
     # With so many strings, one with a surprise below this is expected by chance alone.
-    least = np.log(np.count_nonzero(counts) + 1) + 2
-    codes = np.flatnonzero(surprise(counts) > least)
-    strings = strings[:, np.isin(strings[2], codes)]
-    with_clean, found = with_clean[codes], []
-    strings[2] = np.searchsorted(codes, strings[2])
+    least = np.log(len(codes) + 1) + 2
+    suspects = np.flatnonzero(surprise(np.bincount(strings[2], minlength=len(codes))) > least)
+    strings = strings[:, np.isin(strings[2], suspects)]
+    with_clean, codes, found = with_clean[suspects], codes[suspects], []
+    strings[2] = np.searchsorted(suspects, strings[2])
     while strings.shape[1]:
         now = surprise(np.bincount(strings[2], minlength=len(codes)))
         if now.max() <= least:
