@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from reachlens.llm.textbytes import cut_long_rows, row_blocks, utf8
 
 #: Labelled documents of each label that training reads at most, and landmarks at most.
-SAMPLE_DOCS, LANDMARKS = 2_000, 96
+SAMPLE_DOCS, LANDMARKS = 1_000, 96
 LENGTH, SPAN, GAP_WEIGHT = 4, 6, 0.6
 THRESHOLD = 0.7
 BLANK, OTHER, DROP = 0, 27, 31
@@ -160,16 +160,16 @@ def without_repeats(texts: list[str]) -> list[str]:
 
 def word_strings(words: Words) -> np.ndarray:
     """Each text with each five-symbol string of its words: columns of text, word and string code."""
-    text = np.frombuffer(b"".join(words.words), np.uint8).astype(np.int64)
-    owner = np.repeat(np.arange(len(words.words)), [len(w) for w in words.words])
-    padded = np.concatenate([text, np.zeros(4, np.int64)])
+    text = np.frombuffer(b"".join(words.words), np.uint8).astype(np.int32)
+    owner = np.repeat(np.arange(len(words.words), dtype=np.int32), [len(w) for w in words.words])
+    padded = np.concatenate([text, np.zeros(4, np.int32)])
     code = sum(padded[k : k + len(text)] << 5 * (4 - k) for k in range(5))
     inside = np.all([padded[k : k + len(text)] != BLANK for k in range(1, 5)], axis=0)
     owner, code = owner[inside], code[inside]
     first = np.searchsorted(owner, np.arange(len(words.words) + 1))
-    doc, word = words.pairs
+    doc, word = words.pairs.astype(np.int32)
     size = first[word + 1] - first[word]
-    at = np.repeat(first[word] - np.cumsum(size) + size, size) + np.arange(size.sum())
+    at = np.repeat((first[word] - np.cumsum(size) + size).astype(np.int32), size) + np.arange(size.sum(), dtype=np.int32)
     return np.stack([np.repeat(doc, size), np.repeat(word, size), code[at]])
 
 
