@@ -249,7 +249,8 @@ def fit(toxic_texts: list[str], clean_texts: list[str]) -> ToxicityModel:
     while len(landmarks) < LANDMARKS and likeness.min() < 0.8:  # each time the word least like those chosen
         landmarks.append(bad[int(np.argmin(likeness))])
         likeness = np.maximum(likeness, kernel(bad, landmarks[-1:])[:, 0] / own)
-    profiles = np.stack([profile(w) for w in landmarks])
+    cells = np.unique(np.concatenate([np.flatnonzero(profile(w)) for w in landmarks]))
+    profiles = np.stack([profile(w)[cells] for w in landmarks])
     values, vectors = np.linalg.eigh(profiles @ profiles.T)
     whiten = vectors @ np.diag(1 / np.sqrt(np.maximum(values, 1e-3))) @ vectors.T
     harmless = sorted(set(clean.words) - set(bad))
@@ -258,7 +259,8 @@ def fit(toxic_texts: list[str], clean_texts: list[str]) -> ToxicityModel:
     for _ in range(4):
         features = np.vstack([kernel(bad, landmarks), kernel([harmless[w] for w in good], landmarks)]) @ whiten
         weights = separate(features, np.repeat([1.0, -1.0], [len(bad), len(good)]))
-        table = ((whiten @ weights[:-1]) @ profiles).astype(np.float32)
+        table = np.zeros(1 << 5 * LENGTH, np.float32)
+        table[cells] = (whiten @ weights[:-1]) @ profiles
         good = np.union1d(good, np.argsort(-word_scores(text, table)[1])[:2000])
     hit = 0.9 * float(np.median(word_scores(np.frombuffer(b"".join(bad), np.uint8).astype(np.int32), table)[1]))
     seen = evidence(pa.array([*toxic_texts, *clean_texts], pa.string()), table, hit)
