@@ -10,9 +10,11 @@ from reachlens.storage import checkpoint_folder
 
 
 def saved(frame: DataFrame) -> DataFrame:
-    """The same rows, computed now and read from shared storage from now on."""
-    checkpoint_folder(frame.sparkSession)
-    return frame.checkpoint()
+    """The same rows, computed now and read from a table on shared storage from now on."""
+    spark = frame.sparkSession
+    path = stage_folder(spark)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def stage_folder(spark: SparkSession) -> str:
