@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from reachlens.llm.shared_storage import saved
 
 WORDS, PERCENT = 5, 80
-#: Cells in which shingles are counted: enough for frequent ones to stand out, and of fixed size.
-COUNT_CELLS = 1 << 12
+#: Bits of a shingle's hash that name the cell in which it is counted: enough cells for frequent shingles
+#: to stand out, and a table of fixed size.
+CELL_BITS = 12
 
 
 def _text_lines(text: Column) -> Column:
@@ -32,9 +33,13 @@ def _plain(line: Column) -> Column:
 
 def line_shingles(line: Column) -> Column:
     """Hashes of the distinct shingles; a line with fewer words is one shingle."""
-    words = F.split(line, " ")
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - WORDS + 1, F.lit(1)))
-    return F.array_distinct(F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, F.lit(WORDS)))))
+
+    def hashed(words: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - WORDS, F.lit(0)))
+        return F.transform(starts, lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(WORDS))))
+
+    # Within an array of its own the line is split once, not once for each shingle.
+    return F.array_distinct(F.flatten(F.transform(F.array(F.split(line, " ")), hashed)))
 
 
 def _common(a: Column, b: Column) -> Column:
@@ -42,58 +47,81 @@ def _common(a: Column, b: Column) -> Column:
     return F.ceil(PERCENT * (a + b) / (100 + PERCENT))
 
 
-def _similar(later: DataFrame, earlier: DataFrame, lines: DataFrame) -> DataFrame:
+def _by_rarity(lines: DataFrame) -> Column:
+    """The shingles of a line, those in rarely used cells first.
+
+    The order of a cell takes the place of its number in the hash, so that plain numbers sort by rarity
+    and still name one shingle each.
+    """
+    cells = 1 << CELL_BITS
+    cell = F.col("shingle").bitwiseAND(cells - 1).alias("cell")
+    counts = dict(lines.select(F.explode("shingles").alias("shingle")).groupBy(cell).count().collect())
+    order = {c: place for place, c in enumerate(sorted(range(cells), key=lambda c: counts.get(c, 0)))}
+    leading = ",".join(str((order[c] - cells // 2) << (64 - CELL_BITS)) for c in range(cells))
+    table = F.split(F.lit(leading), ",").cast("array<long>")
+
+    def ranked(shingle: Column) -> Column:
+        place = F.get(table, shingle.bitwiseAND(cells - 1).cast("int"))
+        return place.bitwiseOR(F.shiftrightunsigned(shingle, CELL_BITS))
+
+    return F.sort_array(F.transform("shingles", ranked))
+
+
+def _similar(later: DataFrame, earlier: DataFrame, sets: DataFrame) -> DataFrame:
     """`line` of each posting in `later` that is similar to an earlier line among the postings `earlier`."""
     pairs = later.alias("x").join(earlier.alias("y"), F.col("x.token") == F.col("y.token"))
     x, y = F.col("x.size"), F.col("y.size")
     follow = F.least(x - F.col("x.place"), y - F.col("y.place"))  # shared shingles, at most
     pairs = pairs.where((F.col("y.line") < F.col("x.line")) & (follow >= _common(x, y)))
     pairs = pairs.select(F.col("x.line").alias("line"), F.col("y.line").alias("other")).distinct()
-    texts = lines.select("line", "text")
-    both = pairs.join(texts, "line").join(texts.toDF("other", "other_text"), "other")
-    a, b = line_shingles(F.col("text")), line_shingles(F.col("other_text"))
-    both = both.select("line", F.size(a).alias("a"), F.size(b).alias("b"), F.size(F.array_intersect(a, b)).alias("common"))
-    return both.where(F.col("common") >= _common(F.col("a"), F.col("b"))).select("line").distinct()
+    both = pairs.join(sets, "line").join(sets.toDF("other", "other_shingles"), "other")
+    common = F.size(F.array_intersect("shingles", "other_shingles"))
+    return both.where(common >= _common(F.size("shingles"), F.size("other_shingles"))).select("line").distinct()
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
-    """doc_id and line_no (from 0) of each line that equals or resembles an earlier one.
+def first_lines(docs: DataFrame) -> DataFrame:
+    """doc_id and line_no (from 0) of each line that neither equals nor resembles an earlier one.
 
     Earlier is a smaller doc_id, or a smaller line_no in the same document.  Lines resemble each other
     from PERCENT per cent Jaccard similarity of their WORDS-word shingles on; case and white space don't
-    count.  Blank lines are left alone, and so are rows without doc_id.
+    count.  Blank lines are left out, and so are rows without doc_id.
     """
     cut = docs.where("doc_id is not null").select("doc_id", F.posexplode(_text_lines(F.col("text"))).alias("line_no", "text"))
-    cut = cut.withColumn("text", _plain(F.col("text"))).where("text != ''")
-    cut = cut.select(F.struct("doc_id", "line_no").alias("line"), "text", F.xxhash64("text").alias("h"), F.xxhash64(F.lit(1), "text").alias("g"))
-    lines = saved(cut.groupBy("h", "g").agg(F.min("line").alias("line"), F.first("text").alias("text")))
-    shingled = lines.select("line", line_shingles(F.col("text")).alias("tokens"))
-
-    cell = F.pmod(F.col("token"), F.lit(COUNT_CELLS)).cast("int")
-    counts = dict(shingled.select(F.explode("tokens").alias("token")).groupBy(cell.alias("cell")).count().collect())
-    table = F.split(F.lit(",".join(str(counts.get(k, 0)) for k in range(COUNT_CELLS))), ",").cast("array<long>")
-    ranked = F.sort_array(F.transform("tokens", lambda t: F.struct(F.get(table, F.pmod(t, F.lit(COUNT_CELLS)).cast("int")), t.alias("token"))))
-    size = F.size("tokens")
-    prefix = F.slice(ranked, F.lit(1), size - F.ceil(PERCENT * size / 100).cast("int") + 1)
-    postings = saved(shingled.select("line", size.alias("size"), F.posexplode(prefix).alias("place", "entry")).select("line", "size", "place", F.col("entry.token").alias("token")))
-
-    heads = postings.groupBy("token").agg(F.min(F.struct("line", "size", "place")).alias("head"), F.count("*").alias("n")).where("n > 1")
-    shared = saved(postings.join(heads.select("token"), "token", "left_semi"))
-    first = saved(_similar(shared, heads.select("token", "head.*"), lines))
-    rest = _similar(shared.join(first, "line", "left_anti"), shared, lines)
-    alike = lines.join(first.union(rest), "line", "left_semi").select("h", "g")
-    # Of equal lines all but the first go, and the first too if it resembles an earlier one.
-    keep = lines.join(alike, ["h", "g"], "left_anti").select("h", "g", F.col("line").alias("keep"))
-    found = cut.select("h", "g", "line").join(keep, ["h", "g"], "left").where("keep is null or keep != line")
-    return found.select("line.doc_id", "line.line_no")
+    cut = cut.where(F.col("text").rlike(r"\S")).select(F.struct("doc_id", "line_no").alias("line"), _plain(F.col("text")).alias("text"))
+    cut = cut.select("line", "text", F.xxhash64("text").alias("h"), F.xxhash64(F.lit(1), "text").alias("g"))
+    distinct = cut.groupBy("h", "g").agg(F.min("line").alias("line"), F.first("text").alias("text"))
+    lines = saved(distinct.select("line", line_shingles(F.col("text")).alias("shingles")))
+
+    size = F.size("shingles")
+    prefix = F.slice(_by_rarity(lines), F.lit(1), size - F.ceil(PERCENT * size / 100).cast("int") + 1)
+    postings = saved(lines.select("line", size.alias("size"), F.posexplode(prefix).alias("place", "token")))
+
+    # Most shingles belong to one line.  The tables of those that don't, and of their lines, are small.
+    tokens = saved(postings.groupBy("token").count().where("count > 1").select("token"))
+    shared = saved(postings.join(tokens, "token", "left_semi"))
+    sets = saved(lines.join(shared.select("line"), "line", "left_semi"))
+    heads = shared.groupBy("token").agg(F.min(F.struct("line", "size", "place")).alias("head"))
+    first = saved(_similar(shared, heads.select("token", "head.*"), sets))
+    rest = saved(_similar(shared.join(first, "line", "left_anti"), shared, sets))
+    return lines.join(first.union(rest), "line", "left_anti").select("line.doc_id", "line.line_no")
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
-    """doc_id, n_lines, n_removed and `text` without its repeated lines, for each row of `docs`."""
-    gone = repeated_lines(docs).groupBy("doc_id").agg(F.collect_set("line_no").alias("gone"))
-    rows = docs.select("doc_id", _text_lines(F.col("text")).alias("lines")).join(gone, "doc_id", "left")
-    gone_here = F.coalesce("gone", F.array().cast("array<int>"))
-    kept = F.filter("lines", lambda line, i: ~F.array_contains(gone_here, i))
+    """doc_id, n_lines, n_removed and `text` without its repeated lines, for each row of `docs`.
+
+    Blank lines stay, and so do all lines of a row without doc_id.  A null text counts as empty.
+    """
+    firsts = first_lines(docs).groupBy("doc_id").agg(F.collect_list("line_no").alias("firsts"))
+    rows = docs.select("doc_id", _text_lines(F.col("text")).alias("lines")).join(firsts, "doc_id", "left")
+    places = F.sequence(F.lit(0), F.size("lines") - 1)
+    blank = F.filter(places, lambda i: ~F.get("lines", i).rlike(r"\S"))
+    stay = F.when(F.col("doc_id").isNull(), places).otherwise(F.array_union(blank, F.coalesce("firsts", F.array().cast("array<int>"))))
+    # Rows that repeat a doc_id may have fewer lines than the row whose line stays.
+    stay = F.sort_array(F.array_intersect(stay, places))
+    rows = rows.select("doc_id", "lines", stay.alias("stay"))
     return rows.select(
-        "doc_id", F.size("lines").alias("n_lines"), (F.size("lines") - F.size(kept)).alias("n_removed"), F.array_join(kept, "\n").alias("text")
+        "doc_id",
+        F.size("lines").alias("n_lines"),
+        (F.size("lines") - F.size("stay")).alias("n_removed"),
+        F.array_join(F.transform("stay", lambda i: F.get("lines", i)), "\n").alias("text"),
     )
