@@ -23,7 +23,7 @@ PATTERNS = {
 HINTS = {"assign": r"(?i:password|passwd|secret|token|api_?key)", "access": r"AKIA[A-Z0-9]{16}", "hex": r"[0-9a-f]{24}"}
 #: Strings that the models judge.
 CANDIDATE = r"[A-Za-z0-9+/_=-]{16,}"
-#: Labelled documents that the models learn from at most: those with an assigned value, and any others.
+#: Documents that each model learns from: about so many, and fewer than twice as many.
 SAMPLE_DOCS = 5_000
 #: Log-likelihood ratio of a random string, in all and for each character.
 LEAST_RATIO, LEAST_MEAN = 12.0, 0.7
@@ -55,17 +55,22 @@ def _steps(word: Column) -> Column:
     return F.transform(F.sequence(F.lit(1), F.length(word) - 1), lambda i: F.get(codes, i - 1) * CHARS + F.get(codes, i))
 
 
+def _sample(docs: DataFrame) -> DataFrame:
+    """About SAMPLE_DOCS rows, chosen by a hash so that every task finds its own."""
+    share = max(1, docs.count() // SAMPLE_DOCS)
+    return docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(share)) == 0)
+
+
 def markov_ratios(docs: DataFrame) -> list[float]:
     """For each pair of characters: log P(second after first) in random strings, less that in identifiers.
 
-    Learned from up to SAMPLE_DOCS documents with assigned values and as many of all documents, chosen by
-    a hash of doc_id.  Pairs never seen count as if all characters were alike.
+    Learned from a sample of the documents with assigned values and one of all documents.  Pairs never
+    seen count as if all characters were alike.
     """
-    text, by_hash = F.coalesce("text", F.lit("")), F.xxhash64("doc_id")
+    text = F.coalesce("text", F.lit(""))
     assign, group, least = PATTERNS["assign"]
-    labelled = docs.where(text.rlike(HINTS["assign"])).orderBy(by_hash).limit(SAMPLE_DOCS)
-    values = labelled.select(F.explode(F.regexp_extract_all(text, F.lit(assign), F.lit(group))).alias("word"), F.lit(1).alias("random"))
-    words = docs.orderBy(by_hash).limit(SAMPLE_DOCS).select(
+    values = _sample(docs.where(text.rlike(HINTS["assign"]))).select(F.explode(F.regexp_extract_all(text, F.lit(assign), F.lit(group))).alias("word"), F.lit(1).alias("random"))
+    words = _sample(docs).select(
         F.explode(F.regexp_extract_all(text, F.lit(r"[A-Za-z_-]{6,}"), F.lit(0))).alias("word"), F.lit(0).alias("random")
     )
     pairs = values.union(words).where(F.length("word") >= least).select("random", F.explode(_steps(F.col("word"))).alias("cell"))
