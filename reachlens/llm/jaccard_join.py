@@ -29,7 +29,7 @@ SPARE_SEGMENTS = 3
 #: A segment's list costs more than a subset's, since sets that only share a passage meet there too.
 LIST_COST = 2
 #: Documents of one cluster that a task compares; larger clusters are compared block by block.
-BLOCK_DOCS = 8_000
+BLOCK_DOCS = 4_000
 #: Keys a task gathers before it merges those that are equal.
 KEYS_AT_ONCE = 2_000_000
 
