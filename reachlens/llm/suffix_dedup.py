@@ -93,7 +93,7 @@ def _suffix_rows(splitters: np.ndarray) -> Callable:
         settled[order] = first < doc[order]
         # Settled rows need no comparison: deal them out evenly.
         bucket = np.where(settled, doc % (len(splitters) + 1), np.searchsorted(splitters, lead, "right"))
-        columns = [bucket.astype(np.int32), owner.view(np.int64), run, doc, start, strings, pa.array(settled)]
+        columns = [bucket.astype(np.int32), owner.view(np.int64), run.view(np.int64), doc, start, strings, pa.array(settled)]
         return pa.record_batch(columns, ["bucket", "owner", "run", "doc_id", "start", "strings", "settled"])
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,7 +104,6 @@ def _suffix_rows(splitters: np.ndarray) -> Callable:
             for i, j in row_blocks(starts):
                 block, at = data[starts[i] : starts[j]], starts[i : j + 1] - starts[i]
                 row, start, strings, owner, run, lead = owned_runs(block, at)
-                run = (run >> np.uint64(32)).astype(np.uint32).view(np.int32)
                 parts.append((lead, owner, run, ids[i:j][row], start.astype(np.int32), strings.astype(np.int32)))
                 rows += len(row)
                 if rows > ROWS_AT_ONCE:
@@ -242,7 +241,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     named = rows.where("doc_id is not null")
     splitters = sampled_splitters(named)
     suffixes = named.mapInArrow(
-        _suffix_rows(splitters), "bucket int, owner long, run int, doc_id long, start int, strings int, settled boolean"
+        _suffix_rows(splitters), "bucket int, owner long, run long, doc_id long, start int, strings int, settled boolean"
     )
     kind = "doc_id long, start int, strings int, undecided boolean"
     runs = saved(suffixes.repartitionById(len(splitters) + 1, "bucket").mapInArrow(_compare_suffixes, kind))
