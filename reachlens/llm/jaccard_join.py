@@ -250,8 +250,3 @@ def similarity_classes(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     return counted.join(classes, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )
-
-
-def later_members(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """doc_id of each document that links lead from to one with a smaller doc_id."""
-    return linked_documents(docs, words, percent).select(F.col("node").alias("doc_id"))

@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from reachlens.llm.textbytes import cut_long_rows, row_blocks, utf8
 
@@ -286,8 +287,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         for batch in batches:
             yield pa.record_batch([batch.column(0), pa.array(shared.value.probability(batch.column(1)))], ["doc_id", "score"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(run, f"doc_id {kind}, score double")
+    kind = StructType([docs.schema["doc_id"], StructField("score", DoubleType())])
+    return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(run, kind)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
