@@ -1,8 +1,8 @@
 """Finds documents that hold a copy of a benchmark item, also an edited or paraphrased one.
 
 Word n-grams of the benchmark, marked in a bit table of fixed size, pick the passages of the corpus
-that may hold an item.  Of each item's n-grams, those that few other items have are its seeds;
-an item and a passage that share a seed are aligned word by word (Smith-Waterman).
+that may hold an item.  An item and a passage that share an n-gram, however many items have it, are
+aligned word by word (Smith-Waterman), unless they share too few words for a copy.
 """
 
 from __future__ import annotations
@@ -17,10 +17,8 @@ from pyspark.sql import functions as F
 from reachlens.llm.shared_storage import saved
 from reachlens.llm.textbytes import row_blocks, shingles, utf8, word_hashes
 
-#: Words of a seed.  Items with fewer words are too short to tell a copy from chance and match nothing.
+#: Words of an n-gram.  Items with fewer words are too short to tell a copy from chance and match nothing.
 SEED_WORDS = 4
-#: Seeds occur in this many items at most, or in as many as the item's middle n-gram, if that is more.
-RARE_ITEMS = 10
 #: A copy: the alignment's score is at least this share of what the item scores with itself.
 MIN_SCORE = 0.6
 MATCH, MISMATCH, GAP = 1.0, -1.0, -1.0
@@ -102,8 +100,12 @@ def alignment_score(item: np.ndarray, passage: np.ndarray) -> float:
 
 def _align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        pairs = zip(batch.column(2), batch.column(3), strict=True)
-        scores = [alignment_score(item.values.to_numpy(), passage.values.to_numpy()) for item, passage in pairs]
+        scores = []
+        for item, passage in zip(batch.column(2), batch.column(3), strict=True):
+            item, passage = item.values.to_numpy(), passage.values.to_numpy()
+            # No alignment scores more than the words that the passage has, too.
+            most = np.isin(item, passage).sum() / len(item)
+            scores.append(alignment_score(item, passage) if most >= MIN_SCORE else 0.0)
         yield pa.record_batch([batch.column(0), batch.column(1), pa.array(scores, pa.float64())], ["doc_id", "item_id", "score"])
 
 
@@ -124,11 +126,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
     passages = saved(passages)
     found = passages.select("doc_id", "start", F.explode("grams").alias("gram"))
-    counts = item_grams.groupBy("gram").agg(F.count("*").alias("items"))
-    counted = item_grams.join(counts, "gram")
-    middle = counted.groupBy("item_id").agg(F.median("items").alias("middle"))
-    seeds = counted.join(middle, "item_id").where(F.col("items") <= F.greatest("middle", F.lit(RARE_ITEMS)))
-    pairs = found.join(seeds.select("item_id", "gram"), "gram").select("doc_id", "start", "item_id").distinct()
+    pairs = found.join(item_grams, "gram").select("doc_id", "start", "item_id").distinct()
     pairs = pairs.join(passages.drop("grams"), ["doc_id", "start"]).join(items.drop("grams"), "item_id")
     scored = pairs.select("doc_id", "item_id", "item_words", "words").mapInArrow(_align, "doc_id long, item_id long, score double")
     return scored.where(F.col("score") >= MIN_SCORE).groupBy("doc_id", "item_id").agg(F.max("score").alias("score"))
