@@ -580,9 +580,10 @@ def merge_delivery_status(spark: SparkSession, source_dir: str, output_dir: str
 
     table = best_status_table(spark, os.path.join(_state_dir(spark, source_dir, "merge_delivery_status", output_dir), "table"))
     logs = Sources(spark, source_dir)["delivery_log"]
-    table.merge(logs.where(F.col("store") == "primary"), 0)
-    table.merge(logs.where(F.col("store") != "primary"), 1)
-    table.merge(logs.where(F.col("store") == "primary"), 0)
+    primary = F.col("store").eqNullSafe("primary")
+    table.merge(logs.where(primary), 0)
+    table.merge(logs.where(~primary), 1)
+    table.merge(logs.where(primary), 0)
     return table.current().select("temp_id", "status", "uid", "channel", "store")
 
 

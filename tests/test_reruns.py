@@ -106,3 +106,11 @@ def test_a_cluster_needs_a_shared_folder():
     session = SimpleNamespace(sparkContext=context, conf=SimpleNamespace(get=lambda key, default: default))
     with pytest.raises(ValueError):
         checkpoint_folder(session)
+
+
+def test_events_without_a_store_are_merged(spark, tmp_path):
+    events = [(1, 1, 5, "a", "primary"), (2, 1, 5, "a", "other"), (3, 1, 5, "a", None)]
+    rows = spark.createDataFrame(events, "temp_id long, status int, uid long, channel string, store string")
+    rows.write.parquet(f"{tmp_path}/delivery_log.parquet")
+    merged = jobs.merge_delivery_status(spark, str(tmp_path), str(tmp_path / "out"))
+    assert {r.temp_id for r in merged.collect()} == {1, 2, 3}
