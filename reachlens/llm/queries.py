@@ -1,10 +1,12 @@
-"""Each operator over the corpus tables of one folder: `documents`, `labels`, `benchmark`, `pages`."""
+"""Each operator over the corpus tables of one folder: `documents`, `labels`, `benchmark`, `pages`,
+`embeddings`."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reachlens.llm import bpe, decontamination, exact_dedup, jaccard_join, language_id, line_dedup, secret_scan, suffix_dedup, toxicity
+from reachlens.llm import bpe, decontamination, exact_dedup, golay_dedup, jaccard_join, language_id, line_dedup, secret_scan, suffix_dedup
+from reachlens.llm import token_alignment, toxicity, vector_codes
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -54,3 +56,18 @@ def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that repeat or resemble an earlier line."""
     return line_dedup.without_repeated_lines(_read(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers align in every document."""
+    return token_alignment.alignment_report(_read(spark, folder, "documents"), *token_alignment.load_tokenizers())
+
+
+def fingerprint_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Classes of documents linked by fingerprints that differ in three bits at most."""
+    return golay_dedup.near_duplicates(_read(spark, folder, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of every embedding, its error, and the digest of the codebooks."""
+    return vector_codes.code_report(_read(spark, folder, "embeddings"))
