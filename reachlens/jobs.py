@@ -25,7 +25,8 @@ from reachlens.functions.text import strip_final_suffix, strip_unicode_space, tr
 from reachlens.functions.time import effective_send_time, local_time, ntz_literal, time_of_day
 from reachlens.operators import filters as flt
 from reachlens.period import Period
-from reachlens.plans import PERIOD
+from reachlens.plans import PERIOD, related
+from reachlens.plans import audience as aud
 from reachlens.plans import campaigns as camp
 from reachlens.plans import content as cnt
 from reachlens.plans import delivery as dlv
@@ -129,6 +130,12 @@ def content_age_at_send(spark: SparkSession, source_dir: str) -> DataFrame:
     return qa.content_age_at_send(s["campaigns"], s["code_lookups"], s["content_items"])
 
 
+def content_age_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of campaigns that promote content older than three months, per send month and service."""
+    s = Sources(spark, source_dir)
+    return qa.content_age_trend(s["campaigns"], s["code_lookups"], s["content_items"])
+
+
 def explode_transaction_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per transaction id of each campaign's request-id field."""
     c = Sources(spark, source_dir)["campaigns"]
@@ -435,6 +442,24 @@ def template_click_rate(spark: SparkSession, source_dir: str, period: str = DEFA
     return _result_job(run, "template_click_rate", rep.template_click_rate(run.fact()))
 
 
+def campaign_content_uptake(spark: SparkSession, source_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """How many recipients of each campaign began to use the promoted content after the send."""
+    run = _saving(spark, source_dir, period)
+    return _result_job(run, "campaign_content_uptake", aud.campaign_content_uptake(run.fact(), run.sources["user_activities"]))
+
+
+def channel_switch_effect(spark: SparkSession, source_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """Click rates of SMS and WhatsApp among users reached on both in a month."""
+    run = _saving(spark, source_dir, period)
+    return _result_job(run, "channel_switch_effect", aud.channel_switch_effect(run.fact()))
+
+
+def audience_coverage(spark: SparkSession, source_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """How much of each speciality and state the month's campaigns reached, and which active users they missed."""
+    run = _saving(spark, source_dir, period)
+    return aud.audience_coverage(run.fact(), run.profile(), run.sources["user_activities"], run.periods[0])
+
+
 def delivery_funnel(spark: SparkSession, source_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """Messages by channel and best delivery status."""
     run = _saving(spark, source_dir, period)
@@ -461,6 +486,11 @@ def content_reach_by_speciality(spark: SparkSession, source_dir: str) -> DataFra
     )
 
 
+def related_content(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every content item the ten items whose users overlap most with its own."""
+    return related.related_content(Sources(spark, source_dir)["user_activities"])
+
+
 def approx_content_reach(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate reach and exact popularity per content item."""
     from reachlens.operators.approx import approx_distinct_counts
@@ -484,6 +514,14 @@ def campaign_rejects(spark: SparkSession, source_dir: str, period: str = DEFAULT
     return _stage_job_on(run, "campaign_rejects", lambda: rejects)
 
 
+def campaign_report_trace(spark: SparkSession, source_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """Whether each campaign of the month reached the content reports and, if not, which stage lost it."""
+    run = _saving(spark, source_dir, period)
+    return qa.campaign_report_trace(
+        run.sources["campaigns"], run.base(), run.links(), run.messages(), run.fact(), run.publication(), run.periods[0]
+    )
+
+
 def malformed_request_ids(spark: SparkSession, source_dir: str, strict: bool = False) -> DataFrame:
     """Campaigns whose request-id field is not JSON.  ``strict`` fails the run when any exists."""
     bad = qa.malformed_request_ids(Sources(spark, source_dir)["campaigns"])
@@ -618,6 +656,15 @@ def monthly_reports(
     return monthly_run(spark, source_dir, period, out).run_all()
 
 
+def report_delivery(
+    spark: SparkSession, source_dir: str, period: str = DEFAULT_PERIOD, output_dir: str | None = None
+) -> DataFrame:
+    """Delivers the month's content reports and the catalogue into ``output_dir`` as CSV files under the
+    names their readers expect, replacing those of an earlier delivery; returns what was delivered."""
+    run = _saving(spark, source_dir, period, "engagement_fact")
+    return run.deliver_reports(output_dir or os.path.join(run.out_dir, "delivered"))
+
+
 def resume_from_stage_tables(spark: SparkSession, source_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """A run stopped after its message stage, then resumed: the resumed run reuses
     the saved stage tables of the period and builds only the rest."""

@@ -7,6 +7,11 @@ import re
 from dataclasses import dataclass
 
 _MONTH = re.compile(r"^(\d{4})-(\d{2})$")
+# English whatever the machine's language, since file names hold them.
+MONTH_NAMES = (
+    "January", "February", "March", "April", "May", "June",
+    "July", "August", "September", "October", "November", "December",
+)
 
 
 @dataclass(frozen=True, order=True)
@@ -55,6 +60,10 @@ class Period:
         """``01-MM-YYYY``, the ``Date`` column of the grouped reports."""
         return f"01-{self.month:02d}-{self.year:04d}"
 
+    @property
+    def month_name(self) -> str:
+        return MONTH_NAMES[self.month - 1]
+
     @property
     def month_start(self) -> dt.datetime:
         return dt.datetime(self.year, self.month, 1)

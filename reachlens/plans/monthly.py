@@ -43,6 +43,7 @@ from reachlens.plans import reports as rep
 from reachlens.plans import users as usr
 from reachlens.sources.sinks import (
     MISSING_TEXT,
+    publish_csv,
     write_csv_report,
     write_partitioned,
     write_table,
@@ -55,6 +56,14 @@ LOG_SCHEMA = "stage string, run string, first string, periods array<string>, rep
 SHARED = ("campaign_base", "campaign_links", "messages_raw")
 
 
+# Reports that a month's delivery holds and the names their readers look for.
+DELIVERED_FILES = {
+    "speciality_age_report": "Speciality_month_diff_campaign_{month}.csv",
+    "template_report": "Content_template_analysis_{month}.csv",
+    "content_catalog": "All_content_data_Current.csv",
+}
+
+
 def run_log(spark: SparkSession, out_dir: str) -> DataFrame | None:
     """Which run saved which stage for which periods; None before the first run."""
     try:
@@ -295,6 +304,22 @@ class MonthlyRun:
         self.ledger.append(("content_catalog_report", self.labels[-1], -1, False))
         return path
 
+    def deliver_reports(self, folder: str) -> DataFrame:
+        """Publish the month's three reports in ``folder`` under their fixed names, in place of those of
+        an earlier delivery; the catalogue is compressed.  Returns report, file name and rows."""
+        (period,) = self.periods
+        delivered = []
+        for report, name in DELIVERED_FILES.items():
+            file_name = name.format(month=period.month_name)
+            if report == "content_catalog":
+                table = self.catalog()
+                publish_csv(table, folder, file_name, "gzip", MISSING_TEXT, order_by=["type", "type_id"])
+            else:
+                table = self.deliver(report, getattr(self, report)()).drop(PERIOD)
+                publish_csv(table, folder, file_name, order_by=report_order(report))
+            delivered.append((report, file_name, table.count()))
+        return self.spark.createDataFrame(delivered, "report string, file_name string, rows bigint")
+
     def run_all(self, compression: str | None = "gzip") -> DataFrame:
         """Every stage table, the catalogue and the three reports; returns the ledger."""
         self.users()

@@ -626,3 +626,102 @@ FROM engagement_fact
 WHERE final_datetime >= $month_start AND final_datetime < $next_month AND channel_name IN ('sms', 'whatsapp')
 GROUP BY channel_name, template_name
 """
+
+CONTENT_AGE_TREND_SQL = f"""
+SELECT CAST(date_trunc('month', {_SEND}) AS DATE) AS send_month, svc.name AS service_name,
+    CAST(count(*) AS BIGINT) AS sends, CAST(count(*) FILTER (WHERE age_bucket = '3+') AS BIGINT) AS old_sends,
+    CAST(count(*) FILTER (WHERE age_bucket = '3+') AS DOUBLE) / count(*) * 100 AS old_share
+FROM ({CONTENT_AGE_AT_SEND_SQL}) a JOIN campaigns c ON c.id = a.id
+JOIN (SELECT id, name FROM code_lookups WHERE dim = 'service') svc ON svc.id = c.campaign_service_id
+GROUP BY 1, 2
+"""
+
+RELATED_CONTENT_SQL = f"""
+WITH uses AS (
+    SELECT DISTINCT {_ACTIVITY_TYPE} AS t, activity_page_id AS i, user_data_id AS u FROM user_activities
+    WHERE activity_service_type_id IN (2, 11, 3, 13, 7, 6, 15) AND user_data_id IS NOT NULL AND user_data_id <> 0
+),
+sizes AS (SELECT t, i, count(*) AS n FROM uses GROUP BY t, i),
+pairs AS (
+    SELECT a.t AS t, a.i AS i, b.t AS t2, b.i AS i2, count(*) AS shared
+    FROM uses a JOIN uses b ON a.u = b.u AND (a.t <> b.t OR a.i <> b.i) GROUP BY ALL
+),
+scored AS (
+    SELECT p.*, CAST(shared AS DOUBLE) / (x.n + y.n - shared) AS similarity
+    FROM pairs p JOIN sizes x ON x.t = p.t AND x.i = p.i JOIN sizes y ON y.t = p.t2 AND y.i = p.i2
+)
+SELECT t AS content_type, i AS type_id, CAST(place AS INTEGER) AS rank, t2 AS related_type, i2 AS related_id,
+    CAST(shared AS BIGINT) AS shared_users, similarity
+FROM (SELECT *, row_number() OVER (PARTITION BY t, i ORDER BY similarity DESC, shared DESC, t2, i2) AS place FROM scored)
+WHERE place <= 10
+"""
+
+CAMPAIGN_REPORT_TRACE_SQL = _CHAIN + f"""
+SELECT campaign_id, outcome, CAST(CASE outcome WHEN 'reported'
+    THEN (SELECT count(*) FROM engagement_fact f WHERE f.campaign_id = s.campaign_id) ELSE 0 END AS BIGINT) AS report_rows
+FROM (
+    SELECT c.id AS campaign_id, CASE
+        WHEN b.campaign_id IS NULL THEN 'base'
+        WHEN c.id NOT IN (SELECT campaign_id FROM campaign_links) THEN 'link'
+        WHEN c.id NOT IN (SELECT campaign_id FROM dedup_messages) THEN 'message'
+        WHEN c.id NOT IN (SELECT campaign_id FROM engagement_fact) THEN 'delivery'
+        WHEN coalesce(b.channel_name, '') NOT IN ('sms', 'whatsapp') OR b.campaign_content_id = 0 OR b.service_name NOT IN
+            ('Training', 'MedWiki', 'E-Paper', 'Clinical Videos', 'Digital CME', 'Grand Rounds', 'SPQs') THEN 'scope'
+        WHEN NOT EXISTS (SELECT 1 FROM publication p WHERE p.service = b.service_name AND p.item_id = b.campaign_content_id)
+            THEN 'content'
+        ELSE 'reported' END AS outcome
+    FROM (SELECT id FROM campaigns WHERE {_SEND} >= $month_start AND {_SEND} < $next_month) c
+    LEFT JOIN base b ON b.campaign_id = c.id
+) s
+"""
+
+CAMPAIGN_CONTENT_UPTAKE_SQL = _CHAIN + """
+, recipients AS (
+    SELECT campaign_id, uid, any_value(final_datetime) AS sent, any_value(campaign_content_id) AS item, max(user_clicked) AS clicked,
+        any_value(CASE service_name WHEN 'MedWiki' THEN 2 WHEN 'Clinical Videos' THEN 11 WHEN 'Digital CME' THEN 3
+            WHEN 'E-Paper' THEN 13 WHEN 'SPQs' THEN 7 WHEN 'Grand Rounds' THEN 6 WHEN 'Training' THEN 15 END) AS kind
+    FROM engagement_fact
+    WHERE campaign_content_id <> 0
+      AND service_name IN ('Training', 'MedWiki', 'E-Paper', 'Clinical Videos', 'Digital CME', 'Grand Rounds', 'SPQs')
+    GROUP BY campaign_id, uid
+),
+flagged AS (
+    SELECT *, EXISTS (SELECT 1 FROM user_activities a WHERE a.user_data_id = r.uid AND r.uid <> 0 AND a.activity_page_id = r.item
+            AND a.activity_service_type_id = r.kind AND a.activity_at < r.sent) AS before,
+        EXISTS (SELECT 1 FROM user_activities a WHERE a.user_data_id = r.uid AND r.uid <> 0 AND a.activity_page_id = r.item
+            AND a.activity_service_type_id = r.kind AND a.activity_at >= r.sent) AS after
+    FROM recipients r
+)
+SELECT campaign_id, CAST(count(*) AS BIGINT) AS recipients, CAST(count(*) FILTER (WHERE before) AS BIGINT) AS already_active,
+    CAST(count(*) FILTER (WHERE after AND NOT before) AS BIGINT) AS newly_active,
+    CAST(count(*) FILTER (WHERE after AND NOT before AND clicked = 1) AS BIGINT) AS newly_active_clickers,
+    CAST(count(*) FILTER (WHERE after AND NOT before) AS DOUBLE) / nullif(count(*) FILTER (WHERE NOT before), 0) * 100 AS uptake_rate
+FROM flagged GROUP BY campaign_id
+"""
+
+AUDIENCE_COVERAGE_SQL = _CHAIN + """
+, reached AS (
+    SELECT uid, max(user_clicked) AS clicked FROM engagement_fact
+    WHERE final_datetime >= $month_start AND final_datetime < $next_month GROUP BY uid
+),
+active AS (
+    SELECT DISTINCT user_data_id AS uid FROM user_activities
+    WHERE activity_at >= $month_start AND activity_at < $next_month AND activity_service_type_id IN (2, 11, 3, 13, 7, 6, 15)
+)
+SELECT Speciality, State, CAST(count(*) AS BIGINT) AS physicians, CAST(count(r.uid) AS BIGINT) AS reached,
+    CAST(count(*) FILTER (WHERE clicked = 1) AS BIGINT) AS clickers,
+    CAST(count(*) FILTER (WHERE r.uid IS NULL AND a.uid IS NOT NULL) AS BIGINT) AS active_unreached
+FROM profile p LEFT JOIN reached r ON r.uid = p.uid LEFT JOIN active a ON a.uid = p.uid
+GROUP BY Speciality, State
+"""
+
+CHANNEL_SWITCH_EFFECT_SQL = _CHAIN + """
+, sends AS (
+    SELECT CAST(date_trunc('month', final_datetime) AS DATE) AS send_month, channel_name, uid, max(user_clicked) AS clicked
+    FROM engagement_fact WHERE channel_name IN ('sms', 'whatsapp') GROUP BY ALL
+)
+SELECT a.send_month, a.channel_name, CAST(count(*) AS BIGINT) AS recipients, CAST(sum(a.clicked) AS BIGINT) AS clickers,
+    CAST(sum(a.clicked) AS DOUBLE) / count(*) * 100 AS click_rate
+FROM sends a JOIN sends b ON b.send_month = a.send_month AND b.uid = a.uid AND b.channel_name <> a.channel_name
+GROUP BY a.send_month, a.channel_name
+"""

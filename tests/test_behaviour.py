@@ -202,3 +202,24 @@ def test_compaction_keeps_the_table(spark, tmp_path):
     assert clicks.compact() == 3
     assert_same_rows(clicks.current(), source, sql.STREAMING_LAST_CLICK_SQL,
                      columns=["short_url_id", "uid", "last_visit", "visits"])
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_traced_rows_add_up_to_the_template_report(spark, scale):
+    source = data_dir(scale)
+    traced = jobs.campaign_report_trace(spark, source).agg(F.sum("report_rows")).first()[0]
+    assert traced == jobs.template_report(spark, source).agg(F.sum("count_uid")).first()[0]
+
+
+def test_coverage_counts_every_known_user(spark):
+    source = data_dir("sf0.01")
+    groups = jobs.audience_coverage(spark, source).collect()
+    assert sum(r.physicians for r in groups) == jobs.user_profile(spark, source).count()
+    assert all(r.clickers <= r.reached and r.reached + r.active_unreached <= r.physicians for r in groups)
+
+
+def test_switching_channels_compares_the_same_users(spark):
+    months = {}
+    for r in jobs.channel_switch_effect(spark, data_dir("sf0.01")).collect():
+        months.setdefault(r.send_month, []).append(r)
+    assert months and all(len(rows) == 2 and rows[0].recipients == rows[1].recipients for rows in months.values())

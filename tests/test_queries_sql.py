@@ -56,6 +56,12 @@ CASES = [
     (jobs.unmatched_links, sql.UNMATCHED_LINKS_SQL),
     (jobs.late_click_share, sql.LATE_CLICK_SHARE_SQL),
     (jobs.template_click_rate, sql.TEMPLATE_CLICK_RATE_SQL),
+    (jobs.content_age_trend, sql.CONTENT_AGE_TREND_SQL),
+    (jobs.related_content, sql.RELATED_CONTENT_SQL),
+    (jobs.campaign_report_trace, sql.CAMPAIGN_REPORT_TRACE_SQL),
+    (jobs.campaign_content_uptake, sql.CAMPAIGN_CONTENT_UPTAKE_SQL),
+    (jobs.audience_coverage, sql.AUDIENCE_COVERAGE_SQL),
+    (jobs.channel_switch_effect, sql.CHANNEL_SWITCH_EFFECT_SQL),
 ]
 
 
