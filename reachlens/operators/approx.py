@@ -12,9 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Nominal number of values of a sketch, as a power of two: exact up to 4,096
-# distinct values, and a standard error of 1.6 % beyond.
-SKETCH_SIZE_LOG2 = 12
+# Nominal number of values of a sketch, as a power of two: exact up to 16,384
+# distinct values, and a standard error of 0.8 % beyond, so errors of 5 % don't occur.
+SKETCH_SIZE_LOG2 = 14
 
 
 def approx_distinct_counts(

@@ -15,11 +15,8 @@ from reachlens.plans import PERIOD
 PRIMARY, FALLBACK = "primary", "fallback"
 
 
-def period_messages(ids: DataFrame, message_temp: DataFrame) -> DataFrame:
-    """message_temp rows of the transactions in ``ids`` only (a semi join, so the
-    big message table is cut down before any further shuffle)."""
-    wanted = ids.select("transaction_id").where(F.col("transaction_id").isNotNull()).distinct()
-    return message_temp.join(wanted, "transaction_id", "left_semi")
+# Tasks that share the messages of one transaction.
+SHARES = 16
 
 
 def primary_coverage(messages: DataFrame) -> DataFrame:
@@ -42,19 +39,19 @@ def primary_coverage(messages: DataFrame) -> DataFrame:
 def resolve_messages(ids: DataFrame, message_temp: DataFrame) -> DataFrame:
     """Raw message stage table: one row per (campaign id-list entry, message row),
     primary rows of every id plus fallback rows of ids that fall back; rows
-    without a creation time are dropped."""
-    messages = period_messages(ids, message_temp)
-    coverage = primary_coverage(messages).select("transaction_id", "needs_fallback")
-    chosen = (
-        messages.join(coverage, "transaction_id", "left")
-        .where(
-            (F.col("store") == PRIMARY)
-            | ((F.col("store") == FALLBACK) & F.coalesce(F.col("needs_fallback"), F.lit(True)))
-        )
-        .where(F.col("created_at").isNotNull())
-        .select("transaction_id", "id", "created_at")
+    without a creation time are dropped.
+
+    One transaction may hold a large part of all messages.  They are dealt by message id into
+    ``SHARES`` shares, and the far shorter list of ids is repeated for each share, so no task has to
+    take a whole transaction.  What is decided per transaction comes from counts made before the join.
+    """
+    coverage = primary_coverage(message_temp).select("transaction_id", "needs_fallback")
+    wanted = ids.join(coverage, "transaction_id").withColumn("__share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    messages = message_temp.where(F.col("created_at").isNotNull()).withColumn(
+        "__share", F.pmod(F.xxhash64("id"), F.lit(SHARES)).cast("int")
     )
-    return ids.join(chosen, "transaction_id", "inner").select(
+    chosen = (F.col("store") == PRIMARY) | ((F.col("store") == FALLBACK) & F.col("needs_fallback"))
+    return messages.join(wanted, ["transaction_id", "__share"]).where(chosen).select(
         PERIOD, "campaign_id", "transaction_id", "id", "created_at"
     )
 
@@ -63,8 +60,7 @@ def unresolved_transactions(ids: DataFrame, message_temp: DataFrame) -> DataFram
     """Distinct ids of the period that the primary store cannot fully answer,
     with whether the fallback store has them."""
     wanted = ids.select(PERIOD, "transaction_id").where(F.col("transaction_id").isNotNull()).distinct()
-    coverage = primary_coverage(period_messages(ids, message_temp))
-    joined = wanted.join(coverage, "transaction_id", "left")
+    joined = wanted.join(primary_coverage(message_temp), "transaction_id", "left")
     return joined.where(F.coalesce(F.col("needs_fallback"), F.lit(True))).select(
         PERIOD,
         "transaction_id",

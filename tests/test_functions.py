@@ -60,6 +60,17 @@ def test_transaction_id_list(spark):
     assert got == [["a", "b"], ["a"], ["123"], [], [], [], ["abc"], [], ["5000077", "tr_x"], ["a,b"], ["a", "a"]]
 
 
+def test_numeric_ids_keep_all_their_digits(spark):
+    long = "12345678901234567890123456789012345678901"
+    values = ["[1.25e1, 1.5e0, 12.50, 1.0, 1E+2, -0.5e-1, 5e0]", f"[{long}, \"{long}\"]", long, " 1.25e1 ", '["1.25e1", "a,\\"1e1"]',
+              "[-0.0, 0e5, 1e-3, 0.00100]", "[1e30]", "[1e99999]", '[1.5, null, true, "x"]', '[{"a": 1, "b": 2}, 3]', "[[], 7, [1, 8]]", '["[{", 1e1]']
+    got = _one(spark, values, "s string", transaction_id_list("s"))
+    assert got == [
+        ["12.5", "1.5", "12.5", "1", "100", "-0.05", "5"], [long, long], [long], ["12.5"], ["1.25e1", 'a,"1e1'],
+        ["0", "0", "0.001", "0.001"], ["1" + "0" * 30], ["1e99999"], ["1.5", None, "true", "x"], ['{"a":1,"b":2}', "3"], ["[]", "7", "[1,8]"], ["[{", "10"],
+    ]
+
+
 def test_malformed_request_ids(spark):
     got = _one(spark, ['["a"]', "null", "", "a,b", None, "[1,\n2]"], "s string", malformed_request_ids("s"))
     assert got == [False, False, True, True, False, False]
