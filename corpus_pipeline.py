@@ -14,24 +14,24 @@ from pyspark.sql import functions as F
 from reachlens.llm import bpe, decontamination, exact_dedup, jaccard_join, toxicity
 from reachlens.llm.shared_storage import saved, stage_folder
 
-#: Column that tells rows apart within a stage.
+#: Column that tells rows apart within a stage; all columns of a row travel beside it as one.
 ROW = "unique_row_number"
 
 
 def _numbered(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The documents with a number for each row, and their texts with that number as doc_id.  They are
     saved, since the numbers could change if they were computed again."""
-    rows = saved(docs.withColumn(ROW, F.monotonically_increasing_id()))
-    return rows, rows.select(F.col(ROW).alias("doc_id"), "text")
+    rows = saved(docs.select(F.monotonically_increasing_id().alias(ROW), F.struct("*").alias("document")))
+    return rows, rows.select(F.col(ROW).alias("doc_id"), "document.text")
 
 
 def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
-    return rows.join(rejected.select(ROW).distinct(), ROW, "left_anti").drop(ROW)
+    return rows.join(rejected.select(ROW).distinct(), ROW, "left_anti").select("document.*")
 
 
 def _all_but_one(rows: DataFrame, groups: DataFrame, stays: Column) -> DataFrame:
     """The members of each group (columns ROW and `group`) but for the one that `stays` picks."""
-    members = saved(groups.join(rows.select(ROW, "doc_id"), ROW))
+    members = saved(groups.join(rows.select(ROW, "document.doc_id"), ROW))
     kept = members.groupBy("group").agg(stays.alias("stays")).select(F.col(f"stays.{ROW}").alias(ROW))
     return members.join(kept, ROW, "left_anti")
 
@@ -71,8 +71,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokens of each document, with the text that they decode to."""
-    vocabulary = bpe.load_vocabulary()
-    return bpe.decode_texts(bpe.encode_texts(docs, vocabulary), vocabulary)
+    return bpe.round_trip(docs, bpe.load_vocabulary())
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

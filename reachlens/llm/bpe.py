@@ -196,41 +196,57 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     return Vocabulary(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """doc_id and `ids`, the tokens of each whole text.  A null text has no tokens."""
-    shared = docs.sparkSession.sparkContext.broadcast(Encoder(vocabulary))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared.value  # stays with the worker, and so does what it remembers
-        for batch in batches:
-            ids, ends = array("i"), [0]
-            for text in batch.column(1):
+def _encoded(batches: Iterator[pa.RecordBatch], encoder: Encoder) -> Iterator[pa.RecordBatch]:
+    """doc_id and ids of batches with doc_id and text, a thousand rows at a time."""
+    for batch in batches:
+        for at in range(0, len(batch), 1000):
+            some, ids, ends = batch.slice(at, 1000), array("i"), [0]
+            for text in some.column(1):
                 encoder.encode(text.as_py() or "", ids)
                 ends.append(len(ids))
             values = pa.array(np.frombuffer(ids, np.int32) if ids else np.empty(0, np.int32))
-            yield pa.record_batch([batch.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)], ["doc_id", "ids"])
+            yield pa.record_batch([some.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)], ["doc_id", "ids"])
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], tokens: list[bytes]) -> Iterator[pa.RecordBatch]:
+    """The same batches with the text that the ids stand for."""
+    for batch in batches:
+        texts = [decode(row.values.to_numpy().tolist() if row.is_valid else (), tokens) for row in batch.column(1)]
+        yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+
 
-    return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>")
+def _kind(docs: DataFrame) -> str:
+    return f"doc_id {docs.schema['doc_id'].dataType.simpleString()}"
+
+
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """doc_id and `ids`, the tokens of each whole text.  A null text has no tokens."""
+    shared = docs.sparkSession.sparkContext.broadcast(Encoder(vocabulary))  # stays with the worker, and so does what it remembers
+    texts = docs.select("doc_id", F.col("text").cast("string"))
+    return texts.mapInArrow(lambda batches: _encoded(batches, shared.value), f"{_kind(docs)}, ids array<int>")
 
 
 def decode_texts(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Adds `text`, decoded from `ids`, to doc_id and ids."""
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary.bytes)
+    ids = encoded.select("doc_id", "ids")
+    return ids.mapInArrow(lambda batches: _decoded(batches, shared.value), f"{_kind(encoded)}, ids array<int>, text string")
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """doc_id, `ids` and `text`, decoded from the ids: both steps by the same worker."""
+    shared = docs.sparkSession.sparkContext.broadcast(Encoder(vocabulary))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = shared.value
-        for batch in batches:
-            texts = [decode(row.values.to_numpy().tolist() if row.is_valid else (), tokens) for row in batch.column(1)]
-            yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+        return _decoded(_encoded(batches, shared.value), shared.value.vocabulary.bytes)
 
-    return encoded.select("doc_id", "ids").mapInArrow(run, f"doc_id {encoded.schema['doc_id'].dataType.simpleString()}, ids array<int>, text string")
+    return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(run, f"{_kind(docs)}, ids array<int>, text string")
 
 
 def token_digests(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Encodes and decodes each text: doc_id, n_tokens, ids_sha256 (of the decimal ids, joined by
     commas) and decoded_sha256, by which a tokenized corpus can be checked."""
-    both = decode_texts(encode_texts(docs, vocabulary), vocabulary)
-    return both.select(
+    return round_trip(docs, vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -24,8 +24,9 @@ from reachlens.llm.components import components
 from reachlens.llm.shared_storage import saved
 from reachlens.llm.textbytes import BASE, mix, shingle_sets
 
-#: Segments beyond those that differences can touch, so that empty segments need not be compared.
-SPARE_SEGMENTS = 3
+#: Segments beyond those that differences can touch, so that empty segments need not be compared: a few,
+#: and one more for every so many segments.  About one segment in a hundred is empty.
+SPARE_SEGMENTS, SPARE_EVERY = 3, 16
 #: A segment's list costs more than a subset's, since sets that only share a passage meet there too.
 LIST_COST = 2
 #: Documents of one cluster that a task compares; larger clusters are compared block by block.
@@ -88,12 +89,13 @@ def set_keys(members: np.ndarray, similar: Similarity) -> np.ndarray:
         bands.append((number + 1, 100 * (last + 1) // similar.percent))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(weights)])
     for number, last in bands:
-        count = similar.segments(last) + SPARE_SEGMENTS
+        touched = similar.segments(last)
+        count = touched + SPARE_SEGMENTS + touched // SPARE_EVERY
         # Members are sorted hashes, so equal ranges of hash values are consecutive members.
         edges = np.searchsorted(members, np.arange(1, count, dtype=np.uint64) * np.uint64((1 << 64) // count))
         edges = np.concatenate([[0], edges, [size]])
         full = np.diff(edges) > 0
-        if count - full.sum() > SPARE_SEGMENTS:
+        if full.sum() < touched:
             full[:] = True
         names = (np.arange(count, dtype=np.uint64) + np.uint64(1000 * number + 7)) * BASE
         keys.append(mix(sums[edges[1:]] - sums[edges[:-1]] + names)[full])

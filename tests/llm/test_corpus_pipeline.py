@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import pytest
@@ -14,7 +15,7 @@ ITEM = "the quick brown fox jumps over the lazy dog while seven wizards boil gre
 
 
 def left(spark, stage, rows, folder=""):
-    docs = spark.createDataFrame([(*row, "x") for row in rows], "doc_id long, text string, source string")
+    docs = spark.createDataFrame([(*row, "x") for row in rows], "doc_id long, text string, unique_row_number string")
     kept = stage(spark, docs, str(folder))
     assert kept.columns == docs.columns
     return sorted(((r.doc_id, r.text) for r in kept.collect()), key=str)
@@ -33,6 +34,24 @@ def test_benchmark_copies_go_by_row(spark, tmp_path):
     assert left(spark, corpus_pipeline.drop_contaminated, rows, tmp_path) == [(1, OTHER), (None, OTHER)]
 
 
+def test_all_stages_on_odd_rows(spark, tmp_path):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    near = TEXT + " and one more"
+    rows = [(1, TEXT), (2, TEXT), (3, near), (None, None), (5, ""), (6, ""), (7, OTHER), (7, THIRD), (None, ITEM), (9, "Ünïcode \n 東京")]
+    tables = {
+        "documents": (rows, "doc_id long, text string"),
+        "labels": ([(1, 0), (7, 0)], "doc_id long, toxic int"),
+        "benchmark": ([(1, ITEM)], "item_id long, text string"),
+    }
+    for name, (values, kinds) in tables.items():
+        spark.createDataFrame(values, kinds).write.parquet(f"{tmp_path}/{name}.parquet")
+    kept = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    texts = sorted(r.text for r in kept)
+    assert texts == sorted(["", TEXT, OTHER, THIRD, "Ünïcode \n 東京"]) or texts == sorted(["", near, OTHER, THIRD, "Ünïcode \n 東京"])
+    assert all(bool(r.ids) == bool(r.text) for r in kept)
+
+
 def test_toxic_texts_go_by_row(spark, tmp_path):
     # Made-up words stand for insults.
     rng = random.Random(5)
