@@ -24,9 +24,9 @@ from reachlens.llm.components import components
 from reachlens.llm.shared_storage import saved
 from reachlens.llm.textbytes import BASE, mix, shingle_sets
 
-#: Segments beyond those that differences can touch, so that empty segments need not be compared: a few,
-#: and one more for every so many segments.  About one segment in a hundred is empty.
-SPARE_SEGMENTS, SPARE_EVERY = 3, 16
+#: Segments beyond those that differences can touch: a few, and one more for every so many.  So many
+#: segments need not be compared: the ones with fewest members, in which unrelated sets meet most often.
+SPARE_SEGMENTS, SPARE_EVERY = 3, 4
 #: A segment's list costs more than a subset's, since sets that only share a passage meet there too.
 LIST_COST = 2
 #: Documents of one cluster that a task compares; larger clusters are compared block by block.
@@ -94,9 +94,10 @@ def set_keys(members: np.ndarray, similar: Similarity) -> np.ndarray:
         # Members are sorted hashes, so equal ranges of hash values are consecutive members.
         edges = np.searchsorted(members, np.arange(1, count, dtype=np.uint64) * np.uint64((1 << 64) // count))
         edges = np.concatenate([[0], edges, [size]])
-        full = np.diff(edges) > 0
-        if full.sum() < touched:
-            full[:] = True
+        # Segments up to some number of members are left out.  A segment that is equal in both sets has as many
+        # members in both, so of those equal, only what the set with the higher number leaves out is lost.
+        held = np.diff(edges)
+        full = held >= np.sort(held)[count - touched]
         names = (np.arange(count, dtype=np.uint64) + np.uint64(1000 * number + 7)) * BASE
         keys.append(mix(sums[edges[1:]] - sums[edges[:-1]] + names)[full])
     return np.concatenate(keys)
