@@ -68,7 +68,9 @@ def run_log(spark: SparkSession, out_dir: str) -> DataFrame | None:
     """Which run saved which stage for which periods; None before the first run."""
     try:
         return spark.read.schema(LOG_SCHEMA).parquet(os.path.join(out_dir, "log"))
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

@@ -98,7 +98,9 @@ class BatchMergedTable:
         schema = StructType([*self.partial_schema.fields, StructField(column, LongType(), True)])
         try:
             return self.spark.read.schema(schema).parquet(path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def _snapshot(self) -> tuple[DataFrame | None, int]:
