@@ -3,9 +3,12 @@
 Light sets are small enough to list the subsets that a similar set must share: two sets whose common
 part has c members share the subset of those c members.  Heavy sets would have too many subsets.  They
 are cut into segments by hash instead; similar sets differ in fewer places than there are segments, so
-one segment at least is the same in both.  Sets that share a subset or a segment form candidate
-clusters, and within a cluster inverted lists, scanned from the rarest n-gram on, find the pairs to
-verify.  The size at which sets become heavy is where subsets start to cost more than segments.
+one segment at least is the same in both.  The size at which sets become heavy is where subsets start to
+cost more than segments.
+
+Sets that share a subset or a segment with no other have no partner.  The rest enter inverted lists under
+their rarest members only, one of which any similar set must share.  Sets connected by those lists are
+compared: a passage that many documents quote is frequent, so it doesn't bring them together.
 """
 
 from __future__ import annotations
@@ -33,6 +36,8 @@ LIST_COST = 2
 BLOCK_DOCS = 4_000
 #: Keys a task gathers before it merges those that are equal.
 KEYS_AT_ONCE = 2_000_000
+#: Members of sets that a task hands on at once.
+MEMBERS_AT_ONCE = 500_000
 
 
 class Similarity:
@@ -138,6 +143,49 @@ def _document_keys(words: int, similar: Similarity):
     return run
 
 
+def _set_members(words: int, similar: Similarity):
+    """Task that emits each member of each set, with the number of members that a similar set must share."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows() -> pa.RecordBatch:
+            sizes = np.array([len(members) for members in sets])
+            least = np.array([similar.smallest(int(size)) for size in sizes], np.int32)
+            columns = [np.repeat(np.array(ids, np.int64), sizes), np.repeat(least, sizes), np.concatenate(sets).view(np.int64)]
+            return pa.record_batch(columns, ["doc_id", "least", "member"])
+
+        sets, ids, gathered = [], [], 0
+        for batch in batches:
+            for doc_id, members in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1), words), strict=True):
+                sets.append(members)
+                ids.append(doc_id)
+                gathered += len(members)
+                if gathered > MEMBERS_AT_ONCE:
+                    yield rows()
+                    sets, ids, gathered = [], [], 0
+        if sets:
+            yield rows()
+
+    return run
+
+
+def _rare_member_links(rows: DataFrame, words: int, similar: Similarity) -> DataFrame:
+    """Links a, b that connect all sets which share one of their rarest members.
+
+    A set with n members shares m or more of them with any similar set, so in one order of all members,
+    here by how many sets have them, its first n - m + 1 include a shared one.  Members of a single set
+    come first in that order and lead nowhere; they only use up places.
+    """
+    members = rows.mapInArrow(_set_members(words, similar), "doc_id long, least int, member long")
+    often = F.count("*").over(Window.partitionBy("member"))
+    shared = members.withColumn("often", often).where("often > 1").groupBy("doc_id", "least")
+    ranked = shared.agg(F.sort_array(F.collect_list(F.struct("often", "member"))).alias("ranked"))
+    shown = F.size("ranked") - F.col("least") + 1
+    entries = ranked.where(shown > 0).select("doc_id", F.explode(F.slice("ranked", F.lit(1), shown)).alias("entry"))
+    lists = saved(entries.select("doc_id", "entry.member"))
+    first = lists.groupBy("member").agg(F.min("doc_id").alias("a"))
+    return lists.join(first, "member").select("a", F.col("doc_id").alias("b")).where("a != b")
+
+
 def similar_pairs(sets: list[np.ndarray], similar: Similarity) -> list[tuple[int, int]]:
     """Links between similar sets that connect the same sets as all such links together.
 
@@ -219,9 +267,9 @@ def linked_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     similar = Similarity(percent)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     keys = rows.mapInArrow(_document_keys(words, similar), "key long, doc_id long")
-    first = F.first("doc_id").over(Window.partitionBy("key").orderBy("doc_id"))
-    candidates = keys.select(first.alias("a"), F.col("doc_id").alias("b")).where("a != b")
-    clusters = saved(components(candidates))
+    holders = F.count("*").over(Window.partitionBy("key"))
+    candidates = saved(keys.select("doc_id", holders.alias("holders")).where("holders > 1").select("doc_id").distinct())
+    clusters = saved(components(_rare_member_links(rows.join(candidates, "doc_id"), words, similar)))
     # A large cluster is cut into blocks, and each pair of blocks is compared in a task of its own.
     blocks = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
