@@ -13,6 +13,7 @@ for the calendar month before today), by default :data:`DEFAULT_PERIOD`.
 from __future__ import annotations
 
 import os
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,10 +32,12 @@ from reachlens.plans import campaigns as camp
 from reachlens.plans import content as cnt
 from reachlens.plans import delivery as dlv
 from reachlens.plans import messages as msg
+from reachlens.plans import migration as mig
 from reachlens.plans import quality as qa
 from reachlens.plans import reports as rep
 from reachlens.plans import users as usr
 from reachlens.plans.monthly import MonthlyRun, latest_stage
+from reachlens.sources.sinks import write_table
 from reachlens.sources.tables import Sources
 from reachlens.storage import checkpoint_folder
 
@@ -460,6 +463,19 @@ def audience_coverage(spark: SparkSession, source_dir: str, period: str = DEFAUL
     return aud.audience_coverage(run.fact(), run.profile(), run.sources["user_activities"], run.periods[0])
 
 
+def message_fatigue(spark: SparkSession, source_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """Click rate of the month's sends by the number of campaigns the user got in the 30 days before."""
+    run = _saving(spark, source_dir, period)
+    return _result_job(run, "message_fatigue", aud.message_fatigue(run.fact()))
+
+
+def new_content_audience(spark: SparkSession, source_dir: str, period: str = DEFAULT_PERIOD, size: int = 100) -> DataFrame:
+    """The physicians whose past use fits each item published in the month best, up to ``size`` an item."""
+    s = Sources(spark, source_dir)
+    tables = [s[name] for name in ("content_items", "content_tags", "user_activities", "physicians")]
+    return aud.new_content_audience(*tables, Period.parse(period), size)
+
+
 def delivery_funnel(spark: SparkSession, source_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """Messages by channel and best delivery status."""
     run = _saving(spark, source_dir, period)
@@ -625,6 +641,20 @@ def merge_delivery_status(spark: SparkSession, source_dir: str, output_dir: str
     return table.current().select("temp_id", "status", "uid", "channel", "store")
 
 
+def fallback_migration(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Writes both primary stores anew with all that only the fallback stores can answer, in a new folder
+    within ``output_dir`` that later runs can read as their source; returns the copied rows."""
+    s = Sources(spark, source_dir)
+    out = os.path.join(_state_dir(spark, source_dir, "fallback_migration", output_dir), uuid.uuid4().hex)
+    copied = []
+    for name, choose, key in (("message_temp", mig.messages_to_copy, "id"), ("delivery_log", mig.events_to_copy, "temp_id")):
+        write_table(choose(s[name]), os.path.join(out, "copied", name))
+        rows = spark.read.schema(s[name].schema).parquet(os.path.join(out, "copied", name))
+        write_table(mig.primary_store(s[name], rows), os.path.join(out, f"{name}.parquet"))
+        copied.append(mig.copied_rows(name, rows, key))
+    return copied[0].unionByName(copied[1])
+
+
 # ---------------------------------------------------------------- whole runs
 def click_rate_backfill(
     spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR, output_dir: str | None = None

@@ -6,13 +6,14 @@ those, so many messages, links or campaigns of one user never meet a large log r
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reachlens.functions.time import ntz_literal
 from reachlens.operators.filters import CONTENT_SERVICES, REPORT_CHANNELS, in_range
 from reachlens.period import Period
 from reachlens.plans import PERIOD
-from reachlens.plans.content import REGISTRY, registered_activities, service_content_type
+from reachlens.plans.content import REGISTRY, registered_activities, service_content_type, tag_type_label
 from reachlens.plans.reports import _period_bounds
 
 
@@ -80,3 +81,55 @@ def channel_switch_effect(fact: DataFrame) -> DataFrame:
         PERIOD, "send_month", "c.channel_name", "recipients", "c.clickers",
         (F.col("c.clickers") / F.col("recipients") * 100).alias("click_rate"),
     )
+
+
+def message_fatigue(fact: DataFrame) -> DataFrame:
+    """Click rate of the month's sends by how many other campaigns the user got in the 30 days before.
+
+    A send is one campaign to one user, so a user's window holds no more rows than there are campaigns.
+    Sends at the same moment don't count for each other.
+    """
+    sends = fact.groupBy(PERIOD, "uid", "campaign_id", "final_datetime").agg(_clicked())
+    before = F.expr(f"""count(*) over (partition by {PERIOD}, uid order by final_datetime
+        range between interval '720:00:00' hour to second preceding and interval '0:00:00.000001' hour to second preceding)""")
+    counted = sends.withColumn("earlier_sends", before).where(_period_bounds())
+    # One row per user first: a count of distinct users would send every send over the network again.
+    per_user = counted.groupBy(PERIOD, "earlier_sends", "uid").agg(F.count(F.lit(1)).alias("sends"), F.sum("clicked").alias("clicked"))
+    return per_user.groupBy(PERIOD, "earlier_sends").agg(
+        F.sum("sends").alias("sends"),
+        F.count(F.lit(1)).alias("recipients"),
+        F.sum("clicked").cast("bigint").alias("clicked_sends"),
+    ).withColumn("click_rate", F.col("clicked_sends") / F.col("sends") * 100)
+
+
+def new_content_audience(
+    items: DataFrame, tags: DataFrame, activities: DataFrame, physicians: DataFrame, period: Period, size: int, registry=REGISTRY
+) -> DataFrame:
+    """For each content item published in the month, the ``size`` physicians who had used the most other
+    items that share a tag with it, without those who had used the item itself.
+
+    Uses are counted per user and set of tags before they meet the new items, so a user's hundred items
+    with the same tags make one row per new item, not a hundred.
+    """
+    item = ["content_type", "item_id"]
+    new = items.where(in_range("published_at", period.month_start, period.next_month_start)).select(*item).distinct()
+    tagged = tags.where(F.col("tag_status").isin(1, 2)).select(
+        tag_type_label("content_type", registry).alias("content_type"), F.col("content_id").alias("item_id"), "mesh_id"
+    ).distinct()
+    new_tags = tagged.join(new, item)
+    # Only tags of new items matter; items with the same ones are alike from here on.
+    alike = tagged.join(new_tags.select("mesh_id").distinct(), "mesh_id", "left_semi").groupBy(*item).agg(
+        F.array_sort(F.collect_set("mesh_id")).alias("tag_set")
+    )
+    uids = physicians.where("uid > 0").select("uid")
+    uses = registered_activities(activities, registry).where(F.col("activity_at") < ntz_literal(period.month_start)).select(
+        "content_type", F.col("activity_page_id").alias("item_id"), F.col("user_data_id").alias("uid")
+    ).distinct().join(uids, "uid", "left_semi")
+    per_set = uses.join(alike, item).groupBy("uid", "tag_set").agg(F.count(F.lit(1)).alias("used"))
+    sets = alike.select("tag_set").distinct()
+    fitting = sets.select("tag_set", F.explode("tag_set").alias("mesh_id")).join(new_tags, "mesh_id").select("tag_set", *item).distinct()
+    scores = per_set.join(fitting, "tag_set").groupBy(*item, "uid").agg(F.sum("used").alias("score"))
+    # Who had used the item itself is left out, so that use never counts in a score that remains.
+    scores = scores.join(uses.join(new, item, "left_semi"), [*item, "uid"], "left_anti")
+    rank = F.row_number().over(Window.partitionBy(*item).orderBy(F.desc("score"), "uid"))
+    return scores.withColumn("rank", rank).where(F.col("rank") <= size).select(*item, "rank", "uid", "score")

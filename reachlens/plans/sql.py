@@ -725,3 +725,57 @@ SELECT a.send_month, a.channel_name, CAST(count(*) AS BIGINT) AS recipients, CAS
 FROM sends a JOIN sends b ON b.send_month = a.send_month AND b.uid = a.uid AND b.channel_name <> a.channel_name
 GROUP BY a.send_month, a.channel_name
 """
+
+MESSAGE_FATIGUE_SQL = _CHAIN + """
+, sends AS (
+    SELECT uid, campaign_id, final_datetime AS sent, max(user_clicked) AS clicked FROM engagement_fact GROUP BY ALL
+),
+counted AS (
+    SELECT s.uid, s.clicked, count(e.uid) AS earlier_sends
+    FROM (SELECT row_number() OVER () AS n, * FROM sends WHERE sent >= $month_start AND sent < $next_month) s
+    LEFT JOIN sends e ON e.uid = s.uid AND e.sent < s.sent AND e.sent >= s.sent - INTERVAL 720 HOUR
+    GROUP BY s.n, s.uid, s.clicked
+)
+SELECT earlier_sends, count(*) AS sends, count(DISTINCT uid) AS recipients, CAST(sum(clicked) AS BIGINT) AS clicked_sends,
+    CAST(sum(clicked) AS DOUBLE) / count(*) * 100 AS click_rate
+FROM counted GROUP BY earlier_sends
+"""
+
+NEW_CONTENT_AUDIENCE_SQL = f"""
+WITH tags AS (
+    SELECT DISTINCT {_TAG_TYPE} AS kind, t.content_id AS item, t.mesh_id FROM content_tags t WHERE t.tag_status IN (1, 2)
+),
+uses AS (
+    SELECT DISTINCT {_ACTIVITY_TYPE} AS kind, activity_page_id AS item, user_data_id AS uid FROM user_activities
+    WHERE activity_at < $month_start AND user_data_id IN (SELECT uid FROM physicians WHERE uid > 0)
+),
+new AS (
+    SELECT DISTINCT content_type AS kind, item_id AS item FROM content_items
+    WHERE published_at >= $month_start AND published_at < $next_month
+),
+pairs AS (
+    SELECT DISTINCT n.kind, n.item, b.kind AS other_kind, b.item AS other_item
+    FROM new n JOIN tags a ON a.kind = n.kind AND a.item = n.item JOIN tags b ON b.mesh_id = a.mesh_id
+    WHERE b.kind <> n.kind OR b.item <> n.item
+),
+scores AS (
+    SELECT p.kind, p.item, u.uid, count(*) AS score
+    FROM pairs p JOIN uses u ON u.kind = p.other_kind AND u.item = p.other_item
+    WHERE NOT EXISTS (SELECT 1 FROM uses o WHERE o.kind = p.kind AND o.item = p.item AND o.uid = u.uid)
+    GROUP BY ALL
+)
+SELECT kind AS content_type, item AS item_id, CAST(place AS INTEGER) AS rank, uid, score
+FROM (SELECT *, row_number() OVER (PARTITION BY kind, item ORDER BY score DESC, uid) AS place FROM scores) WHERE place <= 100
+"""
+
+FALLBACK_MIGRATION_SQL = """
+SELECT 'message_temp' AS source_table, id AS message_id, transaction_id, created_at, CAST(NULL AS INTEGER) AS status,
+    CAST(NULL AS BIGINT) AS uid, CAST(NULL AS VARCHAR) AS channel
+FROM message_temp m WHERE store = 'fallback' AND created_at IS NOT NULL AND (
+    NOT EXISTS (SELECT 1 FROM message_temp p WHERE p.store = 'primary' AND p.transaction_id = m.transaction_id)
+    OR EXISTS (SELECT 1 FROM message_temp p WHERE p.store = 'primary' AND p.transaction_id = m.transaction_id AND p.created_at IS NULL))
+UNION ALL
+SELECT 'delivery_log', temp_id, NULL, NULL, status, uid, channel
+FROM delivery_log d WHERE store = 'fallback' AND status IS NOT NULL AND uid IS NOT NULL AND channel IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM delivery_log p WHERE p.store = 'primary' AND p.temp_id = d.temp_id)
+"""

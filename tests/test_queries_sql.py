@@ -62,6 +62,8 @@ CASES = [
     (jobs.campaign_content_uptake, sql.CAMPAIGN_CONTENT_UPTAKE_SQL),
     (jobs.audience_coverage, sql.AUDIENCE_COVERAGE_SQL),
     (jobs.channel_switch_effect, sql.CHANNEL_SWITCH_EFFECT_SQL),
+    (jobs.message_fatigue, sql.MESSAGE_FATIGUE_SQL),
+    (jobs.new_content_audience, sql.NEW_CONTENT_AUDIENCE_SQL),
 ]
 
 
@@ -80,6 +82,7 @@ INCREMENTAL = [
     (jobs.streaming_daily_link_visits, sql.STREAMING_DAILY_LINK_VISITS_SQL),
     (jobs.upsert_last_clicks, sql.UPSERT_LAST_CLICKS_SQL),
     (jobs.merge_delivery_status, sql.MERGE_DELIVERY_STATUS_SQL),
+    (jobs.fallback_migration, sql.FALLBACK_MIGRATION_SQL),
 ]
 
 
