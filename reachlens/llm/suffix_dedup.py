@@ -20,7 +20,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachlens.llm.shared_storage import saved
@@ -99,11 +99,12 @@ def _suffix_rows(splitters: np.ndarray) -> Callable:
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, rows = [], 0
         for batch in batches:
-            ids = batch.column(0).to_numpy()
+            ids, base = batch.column(0).to_numpy(), batch.column(2).to_numpy()
             data, starts = utf8(batch.column(1))
             for i, j in row_blocks(starts):
                 block, at = data[starts[i] : starts[j]], starts[i : j + 1] - starts[i]
                 row, start, strings, owner, run, lead = owned_runs(block, at)
+                start += base[i:j][row]
                 parts.append((lead, owner, run, ids[i:j][row], start.astype(np.int32), strings.astype(np.int32)))
                 rows += len(row)
                 if rows > ROWS_AT_ONCE:
@@ -140,20 +141,25 @@ def _runs(doc: np.ndarray, start: np.ndarray, strings: np.ndarray, undecided: bo
     return pa.record_batch([doc, start, strings, flags], ["doc_id", "start", "strings", "undecided"])
 
 
-def _spans(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, start and number of strings of each span in a column of lists of (start, strings)."""
+def _spans(batch: pa.RecordBatch, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, start and number of strings of each span that lies in the row's own text.  The last column has
+    lists of (start, strings) for all texts of a doc_id, the one before it where the row's text begins."""
+    column = batch.column(3)
     sizes = np.diff(np.append(column.offsets.to_numpy()[:-1], column.offsets[-1].as_py()))
     flat = column.flatten()
-    return np.repeat(np.arange(len(column)), sizes), *(flat.field(k).to_numpy().astype(np.int64) for k in (0, 1))
+    row, (first, strings) = np.repeat(np.arange(len(column)), sizes), (flat.field(k).to_numpy().astype(np.int64) for k in (0, 1))
+    first = first - batch.column(2).to_numpy()[row]
+    own = (first >= 0) & (first < np.diff(starts)[row])
+    return row[own], first[own], strings[own]
 
 
 def _single_strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every string of the undecided runs, settled among the documents of each batch."""
     for batch in batches:
-        batch = batch.filter(batch.column(2).is_valid())
+        batch = batch.filter(batch.column(3).is_valid())
         data, starts = utf8(batch.column(1))
-        row, first, strings = _spans(batch.column(2))
-        ids, found = batch.column(0).to_numpy(), []
+        row, first, strings = _spans(batch, starts)
+        ids, base, found = batch.column(0).to_numpy(), batch.column(2).to_numpy(), []
         for i, j in row_blocks(starts):
             a, b = np.searchsorted(row, [i, j])
             count = strings[a:b]
@@ -161,7 +167,7 @@ def _single_strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             owner = np.repeat(row[a:b], count)
             at = start + starts[owner] - starts[i]
             text = span_hashes(prefix_hashes(data[starts[i] : starts[j]]), at, at + LENGTH)
-            found.append((text.view(np.int64), ids[owner], start.astype(np.int32)))
+            found.append((text.view(np.int64), ids[owner], (start + base[owner]).astype(np.int32)))
         if found:
             text, doc, start = map(np.concatenate, zip(*found, strict=True))
             order, holder = first_holders(text, docs=doc)
@@ -186,7 +192,7 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Removes the repeats from each text and describes what is left."""
     for batch in batches:
         data, starts = utf8(batch.column(1))
-        row, first, strings = _spans(batch.column(2))
+        row, first, strings = _spans(batch, starts)
         ends = np.searchsorted(row, np.arange(len(batch) + 1))
         out = []
         for k in range(len(batch)):
@@ -228,16 +234,28 @@ def sampled_splitters(rows: DataFrame) -> np.ndarray:
     return np.unique(found.approxQuantile("lead", [k / buckets for k in range(1, buckets)], 0.2 / buckets)).astype(np.int64)
 
 
+def _placed(rows: DataFrame) -> DataFrame:
+    """The rows with `base`, which keeps different texts of one doc_id apart: their starts count on from text
+    to text, as if they stood one after the other.  Only texts after the first are joined back."""
+    text = F.xxhash64("text")
+    texts = rows.where("doc_id is not null").select("doc_id", text.alias("hash"), F.octet_length("text").alias("bytes")).distinct()
+    before = Window.partitionBy("doc_id").orderBy("hash").rowsBetween(Window.unboundedPreceding, -1)
+    later = saved(texts.select("doc_id", "hash", F.sum("bytes").over(before).alias("base")).where("base > 0"))
+    joined = rows.withColumn("hash", text).join(later, ["doc_id", "hash"], "left")
+    return joined.select("doc_id", "text", F.coalesce("base", F.lit(0)).cast("long").alias("base"))
+
+
 def without_repeats(docs: DataFrame) -> DataFrame:
     """Removes from each text every byte within a string of LENGTH bytes that also starts in a document
     with a smaller doc_id.
 
     Texts are taken as UTF-8 bytes, nulls as empty; strings never cross documents and are judged on the
     input, not on what is left.  Returns doc_id, n_bytes, n_removed, n_spans (unbroken removed parts),
-    kept_sha256 and kept (binary, since a cut may split a character).  doc_id names one text: rows that
-    repeat both are cut alike.  A row without doc_id neither loses nor causes anything.
+    kept_sha256 and kept (binary, since a cut may split a character).  Rows with one doc_id lose nothing to
+    each other, whether their texts are equal or not.  A row without doc_id neither loses nor causes anything.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    rows = _placed(rows)
     named = rows.where("doc_id is not null")
     splitters = sampled_splitters(named)
     suffixes = named.mapInArrow(
