@@ -6,9 +6,10 @@ are cut into segments by hash instead; similar sets differ in fewer places than
 one segment at least is the same in both.  The size at which sets become heavy is where subsets start to
 cost more than segments.
 
-Sets that share a subset or a segment with no other have no partner.  The rest enter inverted lists under
-their rarest members only, one of which any similar set must share.  Sets connected by those lists are
-compared: a passage that many documents quote is frequent, so it doesn't bring them together.
+Equal sets count as one throughout.  Sets that share a subset or a segment with no other have no partner.
+The rest enter inverted lists under their rarest members only, one of which any similar set must share.
+Sets connected by those lists are compared: a passage that many documents quote is frequent, so it doesn't
+bring them together.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ from itertools import combinations
 from math import comb
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,8 +32,9 @@ from reachlens.llm.textbytes import BASE, mix, shingle_sets
 SPARE_SEGMENTS, SPARE_EVERY = 3, 4
 #: A segment's list costs more than a subset's, since sets that only share a passage meet there too.
 LIST_COST = 2
-#: Documents of one cluster that a task compares; larger clusters are compared block by block.
-BLOCK_DOCS = 4_000
+#: Documents of one cluster, and bytes of their texts, that a task compares; larger clusters are compared
+#: block by block.
+BLOCK_DOCS, BLOCK_BYTES = 4_000, 16_000_000
 #: Keys a task gathers before it merges those that are equal.
 KEYS_AT_ONCE = 2_000_000
 #: Members of sets that a task hands on at once.
@@ -108,14 +109,32 @@ def set_keys(members: np.ndarray, similar: Similarity) -> np.ndarray:
     return np.concatenate(keys)
 
 
-def _document_keys(words: int, similar: Similarity):
-    """Task that emits (key, doc_id).  Among its own documents it keeps the first one of each key, and
-    ties the others to that one with a key of their own, so that a key that many documents share reaches
-    the shuffle once per task."""
+def set_hash(members: np.ndarray) -> int:
+    """One signed number for a whole set."""
+    return int(mix(mix(members).sum(keepdims=True) + np.uint64(len(members))).view(np.int64)[0])
 
-    def merge(keys: list[np.ndarray], ids: list[int]) -> pa.RecordBatch:
-        owner = np.repeat(np.array(ids, np.int64), [len(k) for k in keys])
-        every = np.concatenate(keys) if keys else np.empty(0, np.uint64)
+
+def _describe_sets(words: int):
+    """Task that emits the size and the hash of each row's set; null for an empty one."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [(len(members), set_hash(members) if len(members) else None) for members in shingle_sets(batch.column(2), words)]
+            sizes, hashes = zip(*sets, strict=True) if sets else ((), ())
+            columns = [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(hashes, pa.int64())]
+            yield pa.record_batch(columns, ["doc_id", "text_key", "n_shingles", "set"])
+
+    return run
+
+
+def _keys_of_sets(words: int, similar: Similarity):
+    """Task that emits (key, set).  Among its own sets it keeps the first one of each key, and ties the
+    others to that one with a key of their own, so that a key that many sets share reaches the shuffle
+    once per task."""
+
+    def merge(keys: dict[int, np.ndarray]) -> pa.RecordBatch:
+        owner = np.repeat(np.array(list(keys), np.int64), [len(k) for k in keys.values()])
+        every = np.concatenate(list(keys.values())) if keys else np.empty(0, np.uint64)
         order = np.lexsort((owner, every))
         every, owner = every[order], owner[order]
         first = np.concatenate([[True], every[1:] != every[:-1]]) if len(every) else np.empty(0, bool)
@@ -125,20 +144,19 @@ def _document_keys(words: int, similar: Similarity):
         tie = mix(ties[0].view(np.uint64) * BASE + np.uint64(1))
         heads = np.unique(ties[0])
         out = np.concatenate([every[first], tie, mix(heads.view(np.uint64) * BASE + np.uint64(1))])
-        return pa.record_batch([out.view(np.int64), np.concatenate([owner[first], ties[1], heads])], ["key", "doc_id"])
+        return pa.record_batch([out.view(np.int64), np.concatenate([owner[first], ties[1], heads])], ["key", "set"])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, ids, gathered = [], [], 0
+        keys, gathered = {}, 0
         for batch in batches:
-            for doc_id, members in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1), words), strict=True):
-                if len(members) and doc_id is not None:
-                    keys.append(set_keys(members, similar))
-                    ids.append(doc_id)
-                    gathered += len(keys[-1])
+            for members in shingle_sets(batch.column(0), words):
+                if len(members) and (name := set_hash(members)) not in keys:
+                    keys[name] = set_keys(members, similar)
+                    gathered += len(keys[name])
                 if gathered > KEYS_AT_ONCE:
-                    yield merge(keys, ids)
-                    keys, ids, gathered = [], [], 0
-        yield merge(keys, ids)
+                    yield merge(keys)
+                    keys, gathered = {}, 0
+        yield merge(keys)
 
     return run
 
@@ -178,7 +196,7 @@ def _rare_member_links(rows: DataFrame, words: int, similar: Similarity) -> Data
     members = rows.mapInArrow(_set_members(words, similar), "doc_id long, least int, member long")
     often = F.count("*").over(Window.partitionBy("member"))
     shared = members.withColumn("often", often).where("often > 1").groupBy("doc_id", "least")
-    ranked = shared.agg(F.sort_array(F.collect_list(F.struct("often", "member"))).alias("ranked"))
+    ranked = shared.agg(F.sort_array(F.collect_set(F.struct("often", "member"))).alias("ranked"))
     shown = F.size("ranked") - F.col("least") + 1
     entries = ranked.where(shown > 0).select("doc_id", F.explode(F.slice("ranked", F.lit(1), shown)).alias("entry"))
     lists = saved(entries.select("doc_id", "entry.member"))
@@ -238,47 +256,61 @@ def similar_pairs(sets: list[np.ndarray], similar: Similarity) -> list[tuple[int
     return links
 
 
-def _compare_cluster(words: int, similar: Similarity):
+def _compare_clusters(words: int, similar: Similarity):
     """Task that ties each similar document of a cluster, or of two blocks of it, to the least one that
-    links lead to."""
-
-    def run(docs: pd.DataFrame) -> pd.DataFrame:
-        docs = docs.drop_duplicates("doc_id").sort_values("doc_id")
-        ids = docs["doc_id"].to_numpy()
-        root = np.arange(len(ids))
-        for a, b in similar_pairs(list(shingle_sets(pa.array(docs["text"], pa.string()), words)), similar):
-            low, high = sorted((root[a], root[b]))
+    links lead to.  Its rows come sorted by cluster and blocks."""
+
+    def ties(ids: list[int], sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
+        names, place = np.unique(ids, return_inverse=True)
+        root = np.arange(len(names))
+        for a, b in similar_pairs(sets, similar):
+            low, high = sorted((root[place[a]], root[place[b]]))
             root[root == high] = low
-        later = root != np.arange(len(ids))
-        return pd.DataFrame({"a": ids[root[later]], "b": ids[later], "whole": bool(docs["blocks"].iloc[0] == 1)})
+        later = np.flatnonzero(root != np.arange(len(names)))
+        return zip(names[root[later]].tolist(), names[later].tolist(), strict=True)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, ids, sets = None, [], []
+        for batch in batches:
+            found: list[tuple[int, int, bool]] = []
+            places = zip(*(column.to_pylist() for column in batch.columns[:4]), batch.column(4).to_pylist(), strict=True)
+            for (*place, blocks, doc_id), members in zip(places, shingle_sets(batch.column(5), words), strict=True):
+                if place != group:
+                    if len(ids) > 1:
+                        found.extend((a, b, whole) for a, b in ties(ids, sets))
+                    group, ids, sets = place, [], []
+                whole = blocks == 1
+                ids.append(doc_id)
+                sets.append(members)
+            yield _tie_rows(found)
+        if len(ids) > 1:
+            yield _tie_rows([(a, b, whole) for a, b in ties(ids, sets)])
 
     return run
 
 
-def linked_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """`node` and `component` for each document that links lead from to one with a smaller doc_id; the
-    component is the least doc_id so reached.  Two documents are linked when their sets of `words`-grams
-    have a Jaccard similarity of `percent` per cent or more.
+def _tie_rows(found: list[tuple[int, int, bool]]) -> pa.RecordBatch:
+    columns = zip(*found, strict=True) if found else ((), (), ())
+    kinds = (pa.int64(), pa.int64(), pa.bool_())
+    return pa.record_batch([pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)], ["a", "b", "whole"])
 
-    Words are runs of characters other than white space, with A-Z as a-z.  A text with fewer words is
-    one n-gram; texts without words, null texts and null ids are linked with nothing.  Rows that repeat
-    a doc_id count as one document.
-    """
-    similar = Similarity(percent)
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    keys = rows.mapInArrow(_document_keys(words, similar), "key long, doc_id long")
-    holders = F.count("*").over(Window.partitionBy("key"))
-    candidates = saved(keys.select("doc_id", holders.alias("holders")).where("holders > 1").select("doc_id").distinct())
-    clusters = saved(components(_rare_member_links(rows.join(candidates, "doc_id"), words, similar)))
-    # A large cluster is cut into blocks, and each pair of blocks is compared in a task of its own.
-    blocks = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("blocks"))
+
+def _linked_sets(texts: DataFrame, words: int, similar: Similarity) -> DataFrame:
+    """`node` and `component` for each doc_id of `texts` that links lead from to a smaller one.  Each text has a
+    doc_id of its own here."""
+    clusters = saved(components(_rare_member_links(texts.select("doc_id", "text"), words, similar)))
+    members = clusters.join(texts.select(F.col("doc_id").alias("node"), F.octet_length("text").alias("bytes")), "node")
+    # A large cluster is cut into blocks, and each pair of blocks is compared by itself.
+    size = F.greatest(F.count("*") / BLOCK_DOCS, F.sum("bytes") / BLOCK_BYTES)
+    blocks = members.groupBy("component").agg(F.ceil(size).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     placed = clusters.join(blocks, "component").select(F.col("node").alias("doc_id"), "component", "blocks", block.alias("block"))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "doc_id", "component", "blocks", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
     )
-    grouped = rows.join(placed, "doc_id").groupBy("component", "low", "high")
-    links = saved(grouped.applyInPandas(_compare_cluster(words, similar), "a long, b long, whole boolean"))
+    group = ["component", "low", "high"]
+    grouped = texts.join(placed, "doc_id").select(*group, "blocks", "doc_id", "text").repartition(*group).sortWithinPartitions(*group)
+    links = saved(grouped.mapInArrow(_compare_clusters(words, similar), "a long, b long, whole boolean"))
     found = links.where("whole").select(F.col("b").alias("node"), F.col("a").alias("component"))
     if links.where("not whole").isEmpty():
         return found
@@ -288,16 +320,38 @@ def linked_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
 
 def similarity_classes(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles (the size of its set) and component_id (the least doc_id that links lead to,
-    its own if it has none) for each row of `docs`."""
+    its own if it has none) for each row of `docs`.
 
-    def sizes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            count = [len(members) for members in shingle_sets(batch.column(1), words)]
-            yield pa.record_batch([batch.column(0), pa.array(count, pa.int64())], ["doc_id", "n_shingles"])
-
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    classes = linked_documents(docs, words, percent).withColumnRenamed("node", "doc_id")
-    counted = rows.mapInArrow(sizes, "doc_id long, n_shingles long")
-    return counted.join(classes, "doc_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
+    Two documents are linked when their sets of `words`-grams have a Jaccard similarity of `percent` per
+    cent or more.  Words are runs of characters other than white space, with A-Z as a-z.  A text with fewer
+    words is one n-gram; texts without words, null texts and null ids are linked with nothing.  Rows that
+    repeat a doc_id are judged by their own texts.
+    """
+    similar = Similarity(percent)
+    text = F.col("text").cast("string")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
+    sets = saved(rows.mapInArrow(_describe_sets(words), "doc_id long, text_key long, n_shingles long, set long"))
+    named = sets.where("doc_id is not null and set is not null")
+    heads = named.groupBy("set").agg(F.min(F.struct("doc_id", "text_key")).alias("head")).select("set", "head.*")
+
+    keys = rows.where("doc_id is not null").select("text").mapInArrow(_keys_of_sets(words, similar), "key long, set long")
+    holders = Window.partitionBy("key")
+    met = keys.select("set", (F.min("set").over(holders) != F.max("set").over(holders)).alias("met")).where("met")
+    # Saved, so that Spark knows their size and need not shuffle all texts where they are few.
+    candidates = saved(heads.join(met.select("set").distinct(), "set"))
+    texts = saved(rows.join(candidates, ["doc_id", "text_key"]).select("set", "text"))
+
+    linked = _linked_sets(texts.withColumnRenamed("set", "doc_id"), words, similar).withColumnRenamed("node", "set")
+    classes = heads.join(linked, "set", "left").select("set", "doc_id", F.coalesce("component", "set").alias("class"))
+    least = classes.groupBy("class").agg(F.min("doc_id").alias("component_id"))
+    classes = classes.join(least, "class").select("set", "component_id")
+    return sets.join(classes, "set", "left").select(
+        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")
     )
+
+
+def linked_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """`node` and `component` for each document that links lead from to one with a smaller doc_id; the
+    component is the least doc_id so reached.  Rows are treated as by `similarity_classes`."""
+    classes = similarity_classes(docs, words, percent).where("component_id != doc_id")
+    return classes.select(F.col("doc_id").alias("node"), F.col("component_id").alias("component"))
