@@ -73,8 +73,8 @@ def page_languages(pages: DataFrame, docs: DataFrame) -> DataFrame:
     """page_id, lang, probability and text_lang (by text alone) for each row of `pages` (page_id, url, html).
 
     `docs` (lang, text) holds texts in known languages; without any, lang is null.  A page without text
-    goes by its markup and address, a null url or html by the rest.  page_id should be unique: rows that
-    repeat it are judged together.
+    goes by its markup and address, a null url or html by the rest.  Each row is judged by itself, also where
+    page_id is null or repeats.
     """
     languages, table = trigram_model(docs)
     if not languages:
@@ -107,8 +107,8 @@ def page_languages(pages: DataFrame, docs: DataFrame) -> DataFrame:
         visible.alias("visible"),
     ).mapInArrow(likelihood, "page_id long, host string, suffix string, declared string, text array<double>")
     total = F.aggregate("text", F.lit(0.0), lambda s, x: s + F.exp(x))
-    rows = saved(seen.withColumn("total", total)).select(
-        "page_id", "host", _last_labels(F.col("host"), 2).alias("domain"), "suffix", "declared", "total",
+    rows = saved(seen.withColumn("total", total).withColumn("row", F.monotonically_increasing_id())).select(
+        "row", "page_id", "host", _last_labels(F.col("host"), 2).alias("domain"), "suffix", "declared", "total",
         F.posexplode("text").alias("k", "text"),
     ).withColumn("p", F.exp("text") / F.col("total"))
 
@@ -132,7 +132,7 @@ def page_languages(pages: DataFrame, docs: DataFrame) -> DataFrame:
         return F.log(_share(F.col(f"{key}_p"), F.col(f"{key}_n"), whole) / whole)
 
     score = F.col("text") + F.log(prior) + agreement("declared") + agreement("suffix")
-    best = fused.withColumn("score", score).groupBy("page_id").agg(
+    best = fused.withColumn("score", score).groupBy("row", "page_id").agg(
         F.max(F.struct("score", "k")).alias("best"), F.max(F.struct("text", "k")).alias("by_text"), F.collect_list("score").alias("scores")
     )
     names = F.split(F.lit(",".join(languages)), ",")
