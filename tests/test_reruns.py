@@ -114,3 +114,12 @@ def test_events_without_a_store_are_merged(spark, tmp_path):
     rows.write.parquet(f"{tmp_path}/delivery_log.parquet")
     merged = jobs.merge_delivery_status(spark, str(tmp_path), str(tmp_path / "out"))
     assert {r.temp_id for r in merged.collect()} == {1, 2, 3}
+
+
+def test_saved_tables_are_compressed_with_zstandard(spark, tmp_path):
+    from reachlens.sources.sinks import write_partitioned, write_table
+
+    rows = spark.range(10).selectExpr("id", "'2025-06' AS period")
+    assert write_partitioned(rows, f"{tmp_path}/by_period") == write_table(rows, f"{tmp_path}/whole") == 10
+    files = [file.name for file in tmp_path.rglob("*.parquet")]
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
