@@ -14,6 +14,7 @@ from reachlens.operators.filters import CONTENT_SERVICES, REPORT_CHANNELS, in_ra
 from reachlens.period import Period
 from reachlens.plans import PERIOD
 from reachlens.plans.content import REGISTRY, registered_activities, service_content_type, tag_type_label
+from reachlens.plans.fitting import best_users
 from reachlens.plans.reports import _period_bounds
 
 
@@ -108,28 +109,17 @@ def new_content_audience(
     """For each content item published in the month, the ``size`` physicians who had used the most other
     items that share a tag with it, without those who had used the item itself.
 
-    Uses are counted per user and set of tags before they meet the new items, so a user's hundred items
-    with the same tags make one row per new item, not a hundred.
+    No row is made for each user and item: only the best users of each item leave the task that scores them.
     """
     item = ["content_type", "item_id"]
     new = items.where(in_range("published_at", period.month_start, period.next_month_start)).select(*item).distinct()
     tagged = tags.where(F.col("tag_status").isin(1, 2)).select(
         tag_type_label("content_type", registry).alias("content_type"), F.col("content_id").alias("item_id"), "mesh_id"
     ).distinct()
-    new_tags = tagged.join(new, item)
-    # Only tags of new items matter; items with the same ones are alike from here on.
-    alike = tagged.join(new_tags.select("mesh_id").distinct(), "mesh_id", "left_semi").groupBy(*item).agg(
-        F.array_sort(F.collect_set("mesh_id")).alias("tag_set")
-    )
     uids = physicians.where("uid > 0").select("uid")
     uses = registered_activities(activities, registry).where(F.col("activity_at") < ntz_literal(period.month_start)).select(
         "content_type", F.col("activity_page_id").alias("item_id"), F.col("user_data_id").alias("uid")
-    ).distinct().join(uids, "uid", "left_semi")
-    per_set = uses.join(alike, item).groupBy("uid", "tag_set").agg(F.count(F.lit(1)).alias("used"))
-    sets = alike.select("tag_set").distinct()
-    fitting = sets.select("tag_set", F.explode("tag_set").alias("mesh_id")).join(new_tags, "mesh_id").select("tag_set", *item).distinct()
-    scores = per_set.join(fitting, "tag_set").groupBy(*item, "uid").agg(F.sum("used").alias("score"))
-    # Who had used the item itself is left out, so that use never counts in a score that remains.
-    scores = scores.join(uses.join(new, item, "left_semi"), [*item, "uid"], "left_anti")
+    ).join(uids, "uid", "left_semi")
+    scores = best_users(uses, tagged, new, physicians.count(), size, [t.label for t in registry])
     rank = F.row_number().over(Window.partitionBy(*item).orderBy(F.desc("score"), "uid"))
     return scores.withColumn("rank", rank).where(F.col("rank") <= size).select(*item, "rank", "uid", "score")
