@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachlens.llm import bpe, decontamination, exact_dedup, jaccard_join, toxicity
+from reachlens.llm.key_filter import with_possible_match
 from reachlens.llm.shared_storage import saved, stage_folder
 
 #: Column that tells rows apart within a stage; all columns of a row travel beside it as one.
@@ -26,7 +27,11 @@ def _numbered(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
-    return rows.join(rejected.select(ROW).distinct(), ROW, "left_anti").select("document.*")
+    """The documents but for those rejected; only rows that may be among these are shuffled."""
+    rejected = saved(rejected.select(ROW).distinct())
+    marked = with_possible_match(rows, rejected, ROW)
+    doubtful = marked.where("may_match").join(rejected, ROW, "left_anti")
+    return marked.where("not may_match").select("document.*").union(doubtful.select("document.*"))
 
 
 def _all_but_one(rows: DataFrame, groups: DataFrame, stays: Column) -> DataFrame:

@@ -13,7 +13,7 @@ def saved(frame: DataFrame) -> DataFrame:
     """The same rows, computed now and read from a table on shared storage from now on."""
     spark = frame.sparkSession
     path = stage_folder(spark)
-    frame.write.parquet(path)
+    frame.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
