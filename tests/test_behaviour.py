@@ -4,6 +4,7 @@ storage and report round trips."""
 
 from __future__ import annotations
 
+import glob
 import os
 
 import pytest
@@ -141,6 +142,13 @@ def test_partitioned_store_keeps_other_periods(spark):
     assert first[("engagement_fact", "2025-06")] == jobs.engagement_fact(spark, source).count()
 
 
+def test_partitioned_store_holds_the_fact_and_reports_only(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(jobs, "output_root", lambda _: out_dir)
+    jobs.fact_partition_write(spark, data_dir("sf0.01"))
+    (stages,) = glob.glob(f"{out_dir}/*/partitioned/stages")
+    assert set(os.listdir(stages)) == {"engagement_fact", "click_rate_summary", "speciality_age_report", "template_report"}
+
+
 def test_csv_round_trip_keeps_text(spark, tmp_path):
     # Made-up template texts with quotes, commas, newlines and outer spaces.
     rows = [(1, 'Say "hi", then\nleave '), (2, "  padded  "), (3, "a,b;c"), (4, None), (5, "ünïcödé\ttab")]
